@@ -228,3 +228,64 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset over all sources and the full range, without the ordinal."""
     rows, _, _ = build_dataset(spark, data_dir)
     return rows.drop(ORD)
+
+
+# -------------------------------------------------------------------- profile / checks
+
+def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.quality import quality_profile
+    return quality_profile(load_dataset(spark, data_dir), TS)
+
+
+def load_validation(spark: SparkSession, data_dir: str, require_premium: bool = False) -> DataFrame:
+    from ..operators.quality import validate
+    return validate(load_dataset(spark, data_dir), TS, TARGET, require_premium)
+
+
+# ------------------------------------------------------------------------------- write
+
+def write_dataset(rows: DataFrame, path: str) -> None:
+    """Write the dataset partitioned by settlement date. Only the dates present in
+    ``rows`` are replaced, so a rerun over a range overwrites that range and nothing else."""
+    spark = rows.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.repartition("settlementDate").write.mode("overwrite") \
+            .partitionBy("settlementDate").parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        else:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def run_build_dataset(spark: SparkSession, data_dir: str, dataset_path: str, reference_path: str,
+                      start_date: str | None = None, end_date: str | None = None,
+                      sources: list[int] | None = None, require_premium: bool = False) -> dict:
+    """The dataset build job: load sources, join, clean, derive, validate, then write the
+    dataset (partitioned by date) and the unit reference table on its own.
+
+    Returns the status, derivation report and validation tables. Raises before writing
+    when an error-level check fails.
+    """
+    from ..operators.quality import failed_errors, validate
+    from .ingest import write_unit_reference
+
+    prepare(spark)
+    loaded, status = load_sources(spark, data_dir, sources, DateRange(start_date, end_date))
+    if not any(SOURCES[n].is_series for n in loaded):
+        raise RuntimeError("no series source could be loaded")
+    rows, report = derive_features(clean_series(join_sources(loaded)))
+    rows = rows.drop(ORD)
+    checks = validate(rows, TS, TARGET, require_premium).persist()
+    errors = failed_errors(checks)
+    if errors:
+        raise ValueError(f"dataset failed validation: {errors}")
+    if "settlementDate" in rows.columns:
+        write_dataset(rows, dataset_path)
+    else:
+        rows.write.mode("overwrite").parquet(dataset_path)
+    if 6 in loaded:
+        write_unit_reference(loaded[6], reference_path)
+    return {"status": status, "derivations": report, "checks": checks}
