@@ -70,3 +70,26 @@ def ordered_select(df: DataFrame, build: Callable[[WindowSpec], list[Column]], l
 def forward_fill(c: str, w: WindowSpec, limit: int) -> Column:
     """NULL takes the nearest earlier non-null value at most ``limit`` rows back."""
     return F.last(F.col(c), ignorenulls=True).over(w.rowsBetween(-limit, 0))
+
+
+def forward_fill_unbounded(df: DataFrame, c: str, ord_col: str = ORD,
+                           block_rows: int = BLOCK_ROWS, out_col: str | None = None) -> DataFrame:
+    """NULLs of ``c`` take the last earlier non-null value, however far back.
+
+    Two-level scan: a fill inside each block of ordinals, then a carry-in per block taken
+    from a tiny table of each block's last non-null value.
+    """
+    out_col = out_col or c
+    blk = F.floor(F.col(ord_col) / block_rows)
+    keyed = df.withColumn(_BLK, blk)
+    inside = Window.partitionBy(_BLK).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_local", F.last(F.col(c), ignorenulls=True).over(inside))
+    lasts = keyed.where(F.col(c).isNotNull()).groupBy(_BLK).agg(F.max_by(F.col(c), F.col(ord_col)).alias("_last"))
+    # One row per block: the running carry is computed in a single small task.
+    blocks = local.select(_BLK).distinct()
+    carry_all = blocks.join(lasts.select(_BLK, "_last"), _BLK, "left").select(
+        _BLK, F.last("_last", ignorenulls=True).over(
+            Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    joined = local.join(broadcast_if_bounded(carry_all), _BLK, "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_local"), F.col("_carry"))) \
+        .drop(_BLK, "_local", "_carry")
