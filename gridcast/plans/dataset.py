@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators.dedup import latest_by_key
 from ..operators.ordered import ORD, add_ordinal, forward_fill, ordered_select
-from ..session import prepare
+from ..session import cut_lineage, prepare
 from .ingest import DateRange
 from .registry import SOURCES, load_sources
 
@@ -210,6 +210,11 @@ def build_dataset(spark: SparkSession, data_dir: str, start_date: str | None = N
     if not any(SOURCES[n].is_series for n in loaded):
         raise RuntimeError("no series source could be loaded")
     rows, report = derive_features(clean_series(join_sources(loaded)))
+    # The dataset is the hand-over point to feature and model jobs, which run several
+    # actions over it: materialise it once instead of re-running every source plan.
+    rows = cut_lineage(rows)
+    for df in loaded.values():
+        df.unpersist()
     return rows, status, report
 
 

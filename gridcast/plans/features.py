@@ -19,6 +19,7 @@ from ..functions.calendar import calendar_columns
 from ..functions.fourier import FOURIER_HARMONICS, FOURIER_PERIODS_H, fourier_columns
 from ..operators.ordered import ORD, add_ordinal, forward_fill_unbounded, ordered_select
 from ..operators.regrid import regularize
+from ..session import cut_lineage
 from .dataset import PRE_SHIFTED, TARGET, TS, load_dataset
 
 GRID_STEP_S = 1800
@@ -37,6 +38,7 @@ class FeatureSpec:
     fourier_periods: tuple[int, ...] = tuple(FOURIER_PERIODS_H)
     harmonics: int = FOURIER_HARMONICS
     outlier_threshold: float = 3.0
+    max_null_share: float = 0.05
     top_variance: int = 15
     max_interactions: int = 20
     step_seconds: int = GRID_STEP_S
@@ -120,7 +122,7 @@ def min_micros(df: DataFrame, ts_col: str = TS) -> int | None:
 def regularized(dataset: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Dataset rows on the regular grid, with the grid index as ``ord``."""
     rows = dataset.drop(ORD) if ORD in dataset.columns else dataset
-    return regularize(rows, TS, spec.step_seconds)
+    return cut_lineage(regularize(rows, TS, spec.step_seconds))
 
 
 def temporal_features(grid: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
@@ -229,24 +231,48 @@ def ranked_names(ranking: DataFrame) -> list[str]:
 def candidate_features(grid: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Grid rows with lag, rolling, Fourier and calendar columns, in that order."""
     t0 = min_micros(grid)
-    return with_calendar(with_fourier(temporal_features(grid, spec), t0, spec))
+    return cut_lineage(with_calendar(with_fourier(temporal_features(grid, spec), t0, spec)))
+
+
+def sparse_columns(feats: DataFrame, warmup_rows: int, max_share: float,
+                   keep: tuple[str, ...] = (TS, TARGET, ORD)) -> list[str]:
+    """Columns null on more than ``max_share`` of the rows after the first
+    ``warmup_rows`` grid rows (one aggregation)."""
+    cols = [c for c in feats.columns if c not in keep]
+    settled = feats.where(F.col(ORD) >= warmup_rows)
+    row = settled.agg(F.count(F.lit(1)).alias("_n"),
+                      *[F.sum(F.col(c).isNull().cast("long")).alias(f"_z{i}") for i, c in enumerate(cols)]).first()
+    n = row["_n"] or 0
+    if n == 0:
+        return []
+    return [c for i, c in enumerate(cols) if (row[f"_z{i}"] or 0) > max_share * n]
 
 
 def training_matrix(dataset: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Training feature table: lags, rolling statistics and Fourier terms on the regular
     grid, then outlier removal, calendar attributes, interactions of the most variable
-    features, and finally rows with any missing value dropped. Keeps ``ord`` (grid index)
-    for splits; the first rows lost to warm-up are simply absent."""
+    features, and finally rows with any missing value dropped.
+
+    Feature columns that stay null on more than ``spec.max_null_share`` of the rows after
+    the warm-up (for example everything derived from a feed that covers only part of the
+    periods) are left out before rows are dropped; otherwise a single sparse feed would
+    empty the table. Keeps ``ord``, renumbered 0..n-1 over the kept rows, for splits.
+    """
     grid = regularized(dataset, spec)
     t0 = min_micros(grid)
-    feats = with_fourier(temporal_features(grid, spec), t0, spec)
+    feats = cut_lineage(with_fourier(temporal_features(grid, spec), t0, spec))
+    regs = numeric_regressors(grid.schema)
+    warmup = max([max(spec.lag_set(c), default=0) for c in regs]
+                 + [max(spec.window_set(c, 10**9), default=1) - 1 for c in regs] + [0])
+    sparse = sparse_columns(feats, warmup, spec.max_null_share)
+    feats = feats.drop(*sparse)
     feats = outlier_filter(feats, TARGET, spec.outlier_threshold)
-    feats = with_calendar(feats)
+    feats = cut_lineage(with_calendar(feats))
     names = ranked_names(variance_ranking(feats, spec.top_variance))
     pairs = interaction_pairs(names, spec.max_interactions)
     feats = feats.select("*", *interaction_columns(pairs, feats.schema))
     complete = drop_incomplete(feats)
-    return add_ordinal(complete.withColumnRenamed(ORD, "grid_ord"), TS).drop("grid_ord")
+    return cut_lineage(add_ordinal(complete.withColumnRenamed(ORD, "grid_ord"), TS).drop("grid_ord"))
 
 
 # ---------------------------------------------------------------- forecast-time extras
@@ -391,7 +417,7 @@ def load_variance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = candidate_features(_grid(spark, data_dir)).persist()
+    feats = candidate_features(_grid(spark, data_dir))
     pairs = interaction_pairs(ranked_names(variance_ranking(feats)), DEFAULT_SPEC.max_interactions)
     return interactions_long(feats, pairs)
 

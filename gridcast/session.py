@@ -13,6 +13,9 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Feature tables carry hundreds of derived columns; inferring constraints across them
+    # costs the optimizer more than it ever saves.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -25,10 +28,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "gridcast",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create a session for command-line runs and tests (no web UI)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
