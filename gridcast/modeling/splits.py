@@ -13,12 +13,14 @@ from ..operators.ordered import ORD
 TS = "valueDateTimeOffset"
 
 
-def holdout_bounds(n: int, train_frac: float = 0.8, max_lag: int = 96) -> tuple[int, int]:
+def holdout_bounds(n: int, train_frac: float = 0.8, max_lag: int = 96,
+                   require_test: bool = True) -> tuple[int, int]:
     """(cut, test_start): train is ord < cut, test is ord >= test_start; the gap of
-    ``max_lag`` rows keeps lagged features of test rows out of the training span."""
+    ``max_lag`` rows keeps lagged features of test rows out of the training span.
+    An empty test side is an error unless only the training side is wanted."""
     cut = int(math.floor(train_frac * n))
     test_start = min(cut + max_lag, n)
-    if test_start >= n:
+    if require_test and test_start >= n:
         raise ValueError(f"holdout split leaves no test rows (n={n}, cut={cut}, gap={max_lag})")
     return cut, test_start
 

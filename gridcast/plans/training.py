@@ -83,7 +83,7 @@ def importance_rows(fitted: dict[str, M.Fitted], best: str, top: int = 10) -> li
 
 def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_dir: str | None = None,
                  spec: FeatureSpec = DEFAULT_SPEC, train_end: str | None = None,
-                 test_start: str | None = None, trials: dict | None = None, parallelism: int = 4) -> dict:
+                 test_start: str | None = None, trials: dict | None = None, parallelism: int = 8) -> dict:
     """The whole training job. Returns metrics (model, mae, rmse, is_best), the test
     forecast table, residual percentiles, importance, search results and the bundle path."""
     matrix, features = feature_matrix(spark, data_dir, spec)
@@ -213,9 +213,10 @@ def load_date_split(spark: SparkSession, data_dir: str, train_end: str | None =
 
 
 def _train_side(spark, data_dir):
+    """Feature matrix, its hold-out training side, and the test side (possibly empty)."""
     matrix, features = feature_matrix(spark, data_dir)
-    train, test = split_rows(matrix, DEFAULT_SPEC.max_lag)
-    return matrix, train, test, features
+    cut, test_start = holdout_bounds(matrix.count(), 0.8, DEFAULT_SPEC.max_lag, require_test=False)
+    return matrix, matrix.where(F.col(ORD) < cut), matrix.where(F.col(ORD) >= test_start), features
 
 
 def load_expanding_window_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,11 +305,10 @@ def load_train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_refit_and_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains, refits the winner on all rows and saves the bundle; returns what was saved."""
     path = _bundle_dir(spark)
-    result = run_training(spark, data_dir, path)
+    run_training(spark, data_dir, path)
     meta, fitted = load_bundle(spark, path)
     rows = [(name, f.kind, len(f.prep.features), meta["best"], path) for name, f in fitted.items()]
-    return spark.createDataFrame(rows, "member string, kind string, features int, best string, bundle string") \
-        if result else None
+    return spark.createDataFrame(rows, "member string, kind string, features int, best string, bundle string")
 
 
 def load_forecast_future(spark: SparkSession, data_dir: str, n_steps: int = 24) -> DataFrame:
