@@ -291,8 +291,10 @@ def load_walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def load_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance in the best of the members fitted with default parameters."""
-    _, train, test, features = _train_side(spark, data_dir)
+    """Importance in the best of the members fitted with default parameters; choosing the
+    best needs test rows, so an empty hold-out test side is an error."""
+    matrix, features = feature_matrix(spark, data_dir)
+    train, test = split_rows(matrix, DEFAULT_SPEC.max_lag)
     fitted = {k: M.fit_member(k, train, features) for k in M.MEMBERS}
     best = _best(M.mae_rmse(M.predict_members(fitted, test, [TS, ORD, TARGET]), ORDER))
     return spark.createDataFrame(importance_rows(fitted, best), "rank int, feature string, importance double")
