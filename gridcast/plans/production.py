@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.broadcast import broadcast_if_bounded
-from ..operators.segments import (HALF_HOUR_S, MINUTE_S, bin_pieces, grid_bounds,
+from ..operators.segments import (HALF_HOUR_S, MINUTE_S, bin_pieces,
                                   half_hour_sums, kept_segments, minute_levels, piece_minutes)
-from ..session import prepare
+from ..session import cut_lineage, prepare
 from ..sources.tables import read_table
 from .ingest import load_unit_reference, production_flag
 
@@ -40,11 +40,18 @@ def with_production_flag(segments: DataFrame, reference: DataFrame) -> DataFrame
 
 
 def _production_pieces(raw_segments: DataFrame, reference: DataFrame):
-    seg = kept_segments(raw_segments)
-    lo, hi = grid_bounds(seg)
-    prod = with_production_flag(seg, reference).where(F.col("is_production")) \
-        .drop("unitType", "is_production")
-    return lo, hi, bin_pieces(prod)
+    """Grid bounds over all units and the bin pieces of production units.
+
+    The schedule feed is the largest table: it is scanned, parsed, cut at bin edges and
+    flagged for overlaps once, and the pieces are materialised in the checkpoint folder.
+    The grid bounds and both evaluation paths (closed-form sums, overlap resolution) then
+    read the compact pieces instead of parsing the text again.
+    """
+    flagged = with_production_flag(kept_segments(raw_segments), reference).drop("unitType")
+    pieces = cut_lineage(bin_pieces(flagged))
+    bounds = pieces.agg(F.min("s").alias("lo"), F.max("e").alias("hi")).first()
+    prod = pieces.where(F.col("is_production")).drop("is_production")
+    return bounds["lo"], bounds["hi"], prod
 
 
 def production_minute_totals(spark: SparkSession, raw_segments: DataFrame,

@@ -26,7 +26,7 @@ from ..functions.calendar import calendar_columns
 from ..functions.fourier import fourier_columns
 from ..modeling import models as M
 from ..modeling.bundle import load_bundle, save_bundle
-from ..modeling.prep import feature_columns, median_table, scaler_table
+from ..modeling.prep import feature_columns, fit_preprocessing, median_table, scaler_table
 from ..modeling.search import TRIALS, search
 from ..modeling.splits import (date_bounds, date_sides, expanding_folds, holdout_bounds, holdout_sides,
                                walk_forward_steps)
@@ -89,8 +89,12 @@ def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_di
     matrix, features = feature_matrix(spark, data_dir, spec)
     train, test = split_rows(matrix, spec.max_lag, train_end, test_start)
     trials = {**TRIALS, **(trials or {})}
-    searched = {kind: search(kind, train, features, trials[kind], parallelism=parallelism) for kind in M.MEMBERS}
-    fitted = {kind: M.fit_member(kind, train, features, searched[kind][0]["params"]) for kind in M.MEMBERS}
+    preps: dict = {}
+    searched = {kind: search(kind, train, features, trials[kind], parallelism=parallelism, preps=preps)
+                for kind in M.MEMBERS}
+    train_prep = fit_preprocessing(train.where(F.col(TARGET).isNotNull()), features)
+    fitted = {kind: M.fit_member(kind, train, features, searched[kind][0]["params"], train_prep)
+              for kind in M.MEMBERS}
     scored = cut_lineage(M.predict_members(fitted, test, [TS, ORD, TARGET]))
     metrics = M.mae_rmse(scored, ORDER)
     best = _best(metrics)
@@ -98,7 +102,8 @@ def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_di
     importance = importance_rows(fitted, best)
 
     members = list(M.MEMBERS) if best == M.ENSEMBLE else [best]
-    refit = {k: M.fit_member(k, matrix, features, fitted[k].params) for k in members}
+    all_prep = fit_preprocessing(matrix.where(F.col(TARGET).isNotNull()), features)
+    refit = {k: M.fit_member(k, matrix, features, fitted[k].params, all_prep) for k in members}
     grid_t0 = min_micros(regularized(load_dataset(spark, data_dir), spec))
     save_bundle(spark, bundle_path, refit, {
         "best": best, "features": features, "p_lower": p_lower, "p_upper": p_upper,
@@ -272,7 +277,8 @@ def walk_forward(matrix: DataFrame, features: list[str], steps: int = 5, params:
     for _, train_end, test_end in walk_forward_steps(n, steps):
         train = matrix.where(F.col(ORD) < train_end)
         test = matrix.where((F.col(ORD) >= train_end) & (F.col(ORD) < test_end))
-        fitted = {k: M.fit_member(k, train, features, (params or {}).get(k)) for k in M.MEMBERS}
+        prep = fit_preprocessing(train.where(F.col(TARGET).isNotNull()), features)
+        fitted = {k: M.fit_member(k, train, features, (params or {}).get(k), prep) for k in M.MEMBERS}
         for m, mae, _ in M.mae_rmse(M.predict_members(fitted, test, [TS, ORD, TARGET]), ORDER):
             per_model[m].append(mae)
     out = []
@@ -295,7 +301,8 @@ def load_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     best needs test rows, so an empty hold-out test side is an error."""
     matrix, features = feature_matrix(spark, data_dir)
     train, test = split_rows(matrix, DEFAULT_SPEC.max_lag)
-    fitted = {k: M.fit_member(k, train, features) for k in M.MEMBERS}
+    prep = fit_preprocessing(train.where(F.col(TARGET).isNotNull()), features)
+    fitted = {k: M.fit_member(k, train, features, prep=prep) for k in M.MEMBERS}
     best = _best(M.mae_rmse(M.predict_members(fitted, test, [TS, ORD, TARGET]), ORDER))
     return spark.createDataFrame(importance_rows(fitted, best), "rank int, feature string, importance double")
 
