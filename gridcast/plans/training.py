@@ -202,11 +202,18 @@ def load_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_split_dates(matrix: DataFrame) -> tuple[str, str]:
-    """train_end = the day of the row at 80% of the rows, test_start = the next day."""
+    """Dates splitting the rows near 80% at a day boundary: test_start = the first day,
+    after the first day of the data, on or after the day of the row at 80%; train_end =
+    the day before. Needs rows on at least two days."""
     n = matrix.count()
+    # one row per calendar day: small enough for the driver at any scale
+    days = sorted(r["d"] for r in matrix.select(F.date_format(TS, "yyyy-MM-dd").alias("d")).distinct().collect())
+    if len(days) < 2:
+        raise ValueError("a date split needs rows on at least two days")
     row = matrix.where(F.col(ORD) == int(0.8 * n)).select(F.date_format(TS, "yyyy-MM-dd").alias("d")).first()
-    end = dt.date.fromisoformat(row["d"])
-    return end.isoformat(), (end + dt.timedelta(days=1)).isoformat()
+    start = next(d for d in days[1:] if d >= row["d"]) if row["d"] <= days[-1] else days[-1]
+    test_start = dt.date.fromisoformat(start)
+    return (test_start - dt.timedelta(days=1)).isoformat(), test_start.isoformat()
 
 
 def load_date_split(spark: SparkSession, data_dir: str, train_end: str | None = None,
