@@ -36,7 +36,7 @@ def test_path_is_the_likeliest(model):
 
 
 def test_odd_rows_and_rendering(spark, model):
-    rows = [(1, None, "a"), (2, " \n ", "b"), (3, "User: how?", "c"), (3, "User: how?", "c"), (4, "User: how?\nAI: well\n" * 10000, "d")]
+    rows = [(1, None, "a"), (2, " \n ", "b"), (3, "User: how?", "c"), (3, "User: how?", "c"), (4, f"User: how?\nAI: {'well ' * 20}\nand more.\n" * 10000, "d")]
     df = spark.createDataFrame(rows, "id long, text string, turns string")
     out = parse_transcripts(df, model, "id", "text").orderBy("id").collect()
     assert [r.chat for r in out[:4]] == ["", "", *["<|user|>\nhow?\n<|end|>\n"] * 2]
