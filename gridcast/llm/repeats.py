@@ -9,6 +9,7 @@ hashes of these runs alone are then compared between documents.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,7 +25,7 @@ from gridcast.sources.tables import table_path
 
 RUN, PHRASE = 50, 8
 #: Phrases of one automaton, which takes about 700 bytes for each.
-SHARD_PHRASES = 250_000
+SHARD_PHRASES = 400_000
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,18 +70,28 @@ def recurring_phrases(docs: DataFrame) -> DataFrame:
     return spread.where("lo < hi").select("phrase")
 
 
+_compiled: dict[str, ahocorasick.Automaton] = {}
+
+
+def _automaton(key: str, phrases: list[str]) -> ahocorasick.Automaton:
+    """The automaton of ``phrases``, compiled once in each Python worker, which keeps the last."""
+    if key not in _compiled:
+        _compiled.clear()
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for phrase in phrases:
+            automaton.add_word(phrase)
+        automaton.make_automaton()
+        _compiled[key] = automaton
+    return _compiled[key]
+
+
 def locate_runs(docs: DataFrame, phrases: list[str]) -> DataFrame:
     """(id, places, hashes): runs of each document whose anchor is one of ``phrases``."""
-    shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    shared, key = docs.sparkSession.sparkContext.broadcast(phrases), uuid.uuid4().hex
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = None
         for batch in T.text_chunks(batches, "text"):
-            if automaton is None:
-                automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-                for phrase in shared.value:
-                    automaton.add_word(phrase)
-                automaton.make_automaton()
+            automaton = _automaton(key, shared.value)
             first, codes, letters, run, text, anchor = _runs(batch.column("text"))
             located = np.zeros(len(codes) + 1, bool)
             for lo, hi in zip(first.tolist(), first[1:].tolist()):
@@ -115,9 +126,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         shard = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == k)
         parts.append(locate_runs(named, [r.phrase for r in shard.collect()]))
     runs = cut_lineage(reduce(DataFrame.union, parts))
-    first = runs.select("id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    first = runs.select("id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("id").alias("lo"))
     each = runs.select("id", F.explode(F.arrays_zip("places", "hashes")).alias("run")).select("id", "run.places", F.col("run.hashes").alias("hash"))
-    repeated = each.join(first.where("lo < hi").select("hash", "lo"), "hash").where("id > lo")
+    repeated = each.join(first, "hash").where("id > lo")
     places = repeated.groupBy("id").agg(F.collect_set("places").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
