@@ -107,8 +107,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     dealt = slim.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name").join(copies, ["source_no", "size"], "left")
     # The first documents of a class, in the order of part and place, get one copy more.
     part = F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("docs", F.lit(1)) / NUMBERED))
-    some = dealt.where("copies % docs > 0").withColumn("part", part)
     keys = ["source_no", "size", "part"]
+    # Dealt anew, as the join before it has put all documents of a class into one task.
+    some = dealt.where("copies % docs > 0").withColumn("part", part).repartition(*keys)
     before = Window.partitionBy("source_no", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = some.groupBy(*keys).agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("id", F.lit(1)), "id"))

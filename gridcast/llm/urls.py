@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.operators.broadcast import broadcast_if_bounded
 from gridcast.session import cut_lineage, prepare
 from gridcast.sources.tables import table_path
 
@@ -43,7 +44,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
                                                                 F.concat("host", "path").alias("rule"), "path", "verdict").alias("fit"))
     fits = hosts.join(told, "domain").groupBy("host").agg(F.collect_set("fit").alias("fits"))
     best = F.array_max(F.filter("fits", lambda r: F.startswith(F.col("path"), r["path"])))
-    return (pages.join(fits, "host", "left").withColumn("fit", best)
+    return (pages.join(broadcast_if_bounded(cut_lineage(fits)), "host", "left").withColumn("fit", best)
             .withColumns({"rule": F.col("fit.rule"), "verdict": F.col("fit.verdict")}).drop("fits", "fit"))
 
 
@@ -94,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", html: str =
     size = counts.groupBy("host").agg(F.sum("mass").alias("pages"))
     bad = (F.col("block") > F.col("allow")) & (F.col("block") >= DISTRUST * (1 - DAMPING) * F.col("pages"))
     blocked = scores.groupBy("host").agg(of("allow"), of("block")).join(size, "host").where(bad & (F.col("host") != "")).select("host", F.lit("block").alias("_standing"))
-    return judged.join(blocked, "host", "left").withColumn("verdict", F.coalesce("verdict", "_standing", F.lit("allow"))).drop("_standing")
+    return judged.join(broadcast_if_bounded(cut_lineage(blocked)), "host", "left").withColumn("verdict", F.coalesce("verdict", "_standing", F.lit("allow"))).drop("_standing")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
