@@ -26,8 +26,9 @@ def holdout_bounds(n: int, train_frac: float = 0.8, max_lag: int = 96,
 
 
 def holdout_sides(matrix: DataFrame, train_frac: float = 0.8, max_lag: int = 96) -> DataFrame:
-    """valueDateTimeOffset, ord, side ('train' / 'test') for rows in either side."""
-    cut, test_start = holdout_bounds(matrix.count(), train_frac, max_lag)
+    """valueDateTimeOffset, ord, side ('train' / 'test') for rows in either side. A table too
+    short for the gap has no test rows."""
+    cut, test_start = holdout_bounds(matrix.count(), train_frac, max_lag, require_test=False)
     side = F.when(F.col(ORD) < cut, "train").when(F.col(ORD) >= test_start, "test")
     return matrix.select(TS, F.col(ORD).cast("long").alias(ORD), side.alias("side")).where(F.col("side").isNotNull())
 

@@ -29,8 +29,9 @@ _OWN = "_own"
 
 #: Default time block used to number rows (one week).
 ORDINAL_BLOCK_SECONDS = 7 * 86400
-#: Default number of ordinals evaluated together.
-BLOCK_ROWS = 8192
+#: Default number of ordinals evaluated together: some times the usual look-back of 334 rows,
+#: and few enough for a year of half-hours to keep a dozen tasks busy.
+BLOCK_ROWS = 1536
 
 
 def add_ordinal(df: DataFrame, ts_col: str, tie_cols: list[str] | None = None,
@@ -74,22 +75,23 @@ def forward_fill(c: str, w: WindowSpec, limit: int) -> Column:
 
 def forward_fill_unbounded(df: DataFrame, c: str, ord_col: str = ORD,
                            block_rows: int = BLOCK_ROWS, out_col: str | None = None) -> DataFrame:
-    """NULLs of ``c`` take the last earlier non-null value, however far back.
+    """NULLs of ``c`` take the last earlier non-null value, however far back."""
+    out_col = out_col or c
+    return fill_all_forward(df.withColumn(out_col, F.col(c)), [out_col], ord_col, block_rows)
+
+
+def fill_all_forward(df: DataFrame, cols: list[str], ord_col: str = ORD, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """NULLs of every one of ``cols`` take its last earlier non-null value, however far back.
 
     Two-level scan: a fill inside each block of ordinals, then a carry-in per block taken
-    from a tiny table of each block's last non-null value.
+    from a tiny table of each block's last non-null values.
     """
-    out_col = out_col or c
-    blk = F.floor(F.col(ord_col) / block_rows)
-    keyed = df.withColumn(_BLK, blk)
-    inside = Window.partitionBy(_BLK).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.withColumn("_local", F.last(F.col(c), ignorenulls=True).over(inside))
-    lasts = keyed.where(F.col(c).isNotNull()).groupBy(_BLK).agg(F.max_by(F.col(c), F.col(ord_col)).alias("_last"))
+    keyed = df.withColumn(_BLK, F.floor(F.col(ord_col) / block_rows))
+    lasts = keyed.groupBy(_BLK).agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ord_col))).alias(c) for c in cols])
     # One row per block: the running carry is computed in a single small task.
-    blocks = local.select(_BLK).distinct()
-    carry_all = blocks.join(lasts.select(_BLK, "_last"), _BLK, "left").select(
-        _BLK, F.last("_last", ignorenulls=True).over(
-            Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = local.join(broadcast_if_bounded(carry_all), _BLK, "left")
-    return joined.withColumn(out_col, F.coalesce(F.col("_local"), F.col("_carry"))) \
-        .drop(_BLK, "_local", "_carry")
+    before = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select(_BLK, *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
+    inside = Window.partitionBy(_BLK).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.select(_BLK, *[(F.last(c, ignorenulls=True).over(inside) if c in cols else F.col(c)).alias(c) for c in df.columns])
+    filled = [F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
+    return local.join(broadcast_if_bounded(carry), _BLK, "left").select(*filled)

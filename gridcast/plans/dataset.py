@@ -69,16 +69,19 @@ def join_series(left: DataFrame, right: DataFrame, how: str = "left") -> DataFra
 
 
 def join_sources(loaded: dict[int, DataFrame]) -> DataFrame:
-    """Fold left joins of the loaded series sources onto the lowest-numbered one."""
+    """Fold left joins of the loaded series sources onto the lowest-numbered one that has
+    timestamps. A source without them needs settlement dates on the primary to join by."""
     series = [n for n in sorted(loaded) if SOURCES[n].is_series]
-    if not series:
-        raise ValueError("no series source loaded")
-    primary, rest = series[0], series[1:]
-    out = loaded[primary]
-    for n in rest:
+    timed = [n for n in series if TS in loaded[n].columns]
+    if not timed:
+        raise ValueError("no series source with timestamps loaded")
+    out = loaded[timed[0]]
+    for n in series:
         right = loaded[n]
-        if TS not in right.columns and "settlementDate" not in out.columns:
+        if n == timed[0]:
             continue
+        if TS not in right.columns and "settlementDate" not in out.columns:
+            raise ValueError(f"source {n} has settlement dates only, which source {timed[0]} lacks; load source 1 too")
         out = join_series(out, right)
     return out
 

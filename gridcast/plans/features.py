@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import calendar_columns
 from ..functions.fourier import FOURIER_HARMONICS, FOURIER_PERIODS_H, fourier_columns
-from ..operators.ordered import ORD, add_ordinal, forward_fill_unbounded, ordered_select
+from ..operators.ordered import ORD, add_ordinal, fill_all_forward, forward_fill_unbounded, ordered_select
 from ..operators.regrid import regularize
 from ..session import cut_lineage
 from .dataset import PRE_SHIFTED, TARGET, TS, load_dataset
@@ -38,7 +38,6 @@ class FeatureSpec:
     fourier_periods: tuple[int, ...] = tuple(FOURIER_PERIODS_H)
     harmonics: int = FOURIER_HARMONICS
     outlier_threshold: float = 3.0
-    max_null_share: float = 0.05
     top_variance: int = 15
     max_interactions: int = 20
     step_seconds: int = GRID_STEP_S
@@ -47,9 +46,8 @@ class FeatureSpec:
         lags = self.shifted_lags if col in self.pre_shifted else self.lags
         return [k for k in lags if k <= self.max_lag]
 
-    def window_set(self, col: str, n_rows: int) -> list[int]:
-        windows = self.shifted_windows if col in self.pre_shifted else self.windows
-        return [w for w in windows if w <= n_rows]
+    def window_set(self, col: str) -> list[int]:
+        return list(self.shifted_windows if col in self.pre_shifted else self.windows)
 
 
 DEFAULT_SPEC = FeatureSpec()
@@ -89,14 +87,13 @@ def lag_names(cols: list[str], spec: FeatureSpec) -> list[str]:
     return [f"{c}_lag_{k}" for c in cols for k in spec.lag_set(c)]
 
 
-def rolling_columns(w: WindowSpec, cols: list[str], spec: FeatureSpec, n_rows: int,
-                    schema: T.StructType) -> list[Column]:
+def rolling_columns(w: WindowSpec, cols: list[str], spec: FeatureSpec, schema: T.StructType) -> list[Column]:
     """Mean, sample std, min and max over the last w rows (current included); NULL
     unless all w rows exist and are non-null."""
     out = []
     for c in cols:
         x = _numeric(c, schema).cast("double")
-        for size in spec.window_set(c, n_rows):
+        for size in spec.window_set(c):
             frame = w.rowsBetween(-(size - 1), 0)
             full = F.count(x).over(frame) == size
             stats = {"mean": F.avg(x), "std": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)}
@@ -105,8 +102,8 @@ def rolling_columns(w: WindowSpec, cols: list[str], spec: FeatureSpec, n_rows: i
     return out
 
 
-def rolling_names(cols: list[str], spec: FeatureSpec, n_rows: int) -> list[str]:
-    return [f"{c}_rolling_{s}_{w}" for c in cols for w in spec.window_set(c, n_rows) for s in ROLLING_STATS]
+def rolling_names(cols: list[str], spec: FeatureSpec) -> list[str]:
+    return [f"{c}_rolling_{s}_{w}" for c in cols for w in spec.window_set(c) for s in ROLLING_STATS]
 
 
 def elapsed_hours(ts_col: str, t0_us: int) -> Column:
@@ -131,12 +128,11 @@ def temporal_features(grid: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     """Grid rows plus lag and rolling columns of every numeric regressor (one blocked
     window pass), and optional lags of the target."""
     regs = numeric_regressors(grid.schema)
-    n_rows = grid.count() if rolling else 0
     depth = 0
     if lags:
         depth = max([max(spec.lag_set(c), default=0) for c in regs] + [0])
     if rolling:
-        depth = max([depth] + [max(spec.window_set(c, n_rows), default=1) - 1 for c in regs])
+        depth = max([depth] + [max(spec.window_set(c), default=1) - 1 for c in regs])
     depth = max([depth, *target_lags])
     schema = grid.schema
 
@@ -146,7 +142,7 @@ def temporal_features(grid: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
         if lags:
             out += lag_columns(w, regs, spec, schema)
         if rolling:
-            out += rolling_columns(w, regs, spec, n_rows, schema)
+            out += rolling_columns(w, regs, spec, schema)
         return out
 
     return ordered_select(grid, build, lookback=depth)
@@ -234,18 +230,10 @@ def candidate_features(grid: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Dat
     return cut_lineage(with_calendar(with_fourier(temporal_features(grid, spec), t0, spec)))
 
 
-def sparse_columns(feats: DataFrame, warmup_rows: int, max_share: float,
-                   keep: tuple[str, ...] = (TS, TARGET, ORD)) -> list[str]:
-    """Columns null on more than ``max_share`` of the rows after the first
-    ``warmup_rows`` grid rows (one aggregation)."""
-    cols = [c for c in feats.columns if c not in keep]
-    settled = feats.where(F.col(ORD) >= warmup_rows)
-    row = settled.agg(F.count(F.lit(1)).alias("_n"),
-                      *[F.sum(F.col(c).isNull().cast("long")).alias(f"_z{i}") for i, c in enumerate(cols)]).first()
-    n = row["_n"] or 0
-    if n == 0:
-        return []
-    return [c for i, c in enumerate(cols) if (row[f"_z{i}"] or 0) > max_share * n]
+def fill_gaps(grid: DataFrame) -> DataFrame:
+    """Grid rows in which every missing regressor has its last earlier value. The target and
+    text columns keep their gaps, as do regressors before their first value."""
+    return fill_all_forward(grid, numeric_regressors(grid.schema))
 
 
 def training_matrix(dataset: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -253,19 +241,12 @@ def training_matrix(dataset: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Dat
     grid, then outlier removal, calendar attributes, interactions of the most variable
     features, and finally rows with any missing value dropped.
 
-    Feature columns that stay null on more than ``spec.max_null_share`` of the rows after
-    the warm-up (for example everything derived from a feed that covers only part of the
-    periods) are left out before rows are dropped; otherwise a single sparse feed would
-    empty the table. Keeps ``ord``, renumbered 0..n-1 over the kept rows, for splits.
+    Gaps of the regressors are filled first, so that a feed that covers only part of the
+    periods keeps its features and costs no rows but those before its first value. Keeps ``ord``, renumbered 0..n-1 over the kept rows, for splits.
     """
-    grid = regularized(dataset, spec)
+    grid = cut_lineage(fill_gaps(regularized(dataset, spec)))
     t0 = min_micros(grid)
     feats = cut_lineage(with_fourier(temporal_features(grid, spec), t0, spec))
-    regs = numeric_regressors(grid.schema)
-    warmup = max([max(spec.lag_set(c), default=0) for c in regs]
-                 + [max(spec.window_set(c, 10**9), default=1) - 1 for c in regs] + [0])
-    sparse = sparse_columns(feats, warmup, spec.max_null_share)
-    feats = feats.drop(*sparse)
     feats = outlier_filter(feats, TARGET, spec.outlier_threshold)
     feats = cut_lineage(with_calendar(feats))
     names = ranked_names(variance_ranking(feats, spec.top_variance))
@@ -322,7 +303,11 @@ def seasonal_decomposition(dataset: DataFrame, max_period: int = 24, min_rows: i
     trailing = ordered_select(filled.select(ORD, "y"), build, lookback=span - 1)
     centred = trailing.select((F.col(ORD) - half).alias(ORD), F.col("_t").alias("trend_c"))
     with_trend = filled.join(centred, ORD, "left")
-    front, back = half, n - 1 - half
+    # Rows before the first target value have no trend, wherever the series starts.
+    ends = with_trend.where(F.col("trend_c").isNotNull()).agg(F.min(ORD).alias("front"), F.max(ORD).alias("back")).first()
+    if ends["front"] is None:
+        return filled.select(TS, F.col("y").alias("trend"), F.lit(0.0).alias("seasonal"), F.lit(0.0).alias("residual"))
+    front, back = ends["front"], ends["back"]
     fits = with_trend.agg(
         F.regr_slope(F.when(F.col(ORD) < front + period, F.col("trend_c")), F.col(ORD)).alias("b1"),
         F.regr_intercept(F.when(F.col(ORD) < front + period, F.col("trend_c")), F.col(ORD)).alias("a1"),
@@ -408,8 +393,7 @@ def load_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = _grid(spark, data_dir)
     feats = temporal_features(grid, lags=False)
-    n = grid.count()
-    return feats.select(TS, *rolling_names(numeric_regressors(grid.schema), DEFAULT_SPEC, n))
+    return feats.select(TS, *rolling_names(numeric_regressors(grid.schema), DEFAULT_SPEC))
 
 
 def load_variance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

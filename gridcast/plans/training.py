@@ -34,7 +34,7 @@ from ..operators.ordered import ORD
 from ..session import cut_lineage, prepare, scratch_path
 from .dataset import TARGET, TS, load_dataset
 from .evaluation import CONFIDENCE, LOWER_Q, UPPER_Q, listing_rank
-from .features import (DEFAULT_SPEC, FeatureSpec, elapsed_hours, min_micros, modal_time_step, regularized,
+from .features import (DEFAULT_SPEC, FeatureSpec, elapsed_hours, fill_gaps, min_micros, modal_time_step, regularized,
                        temporal_features, training_matrix)
 
 ORDER = ["ridge", "lasso", "gbt", "ensemble"]
@@ -151,7 +151,7 @@ def run_forecast(spark: SparkSession, data_dir: str, bundle_path: str, n_steps:
     prepare(spark)
     meta, fitted = load_bundle(spark, bundle_path)
     history = load_dataset(spark, data_dir)
-    grid = regularized(history, spec)
+    grid = cut_lineage(fill_gaps(regularized(history, spec)))
     step = modal_time_step(history).first()
     freq_us = (step["freq_seconds"] if step else 3600) * 1_000_000
     last = grid.agg(F.max(ORD).alias("o"), F.max(F.unix_micros(TS)).alias("t")).first()
@@ -262,10 +262,22 @@ def load_lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> Da
 
 
 def load_gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-side predictions of trees fitted with default parameters on the training side."""
+    """Predictions of trees fitted with default parameters on the training side, for the rows of
+    both sides."""
     _, train, test, features = _train_side(spark, data_dir)
     fitted = M.fit_member("gbt", train, features)
-    return fitted.predict(test).select(TS, F.col(TARGET).alias("y_true"), "y_pred")
+    rows = train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test")))
+    return fitted.predict(rows).select(TS, "side", F.col(TARGET).alias("y_true"), "y_pred")
+
+
+def load_boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of the trees after every round, and the round that early stopping keeps."""
+    _, train, _, features = _train_side(spark, data_dir)
+    n = train.count()
+    earlier = train.where(F.col(ORD) < n - int(M.VALIDATION_FRACTION * n))
+    errors = M.boosting_errors(train, fit_preprocessing(earlier, features))
+    rows = [(k + 1, error, k + 1 == M.kept_round(errors)) for k, error in enumerate(errors)]
+    return spark.createDataFrame(rows, "round int, validation_mse double, is_kept boolean")
 
 
 def load_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:

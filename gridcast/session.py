@@ -36,6 +36,7 @@ def build_session(master: str = "local[*]", app_name: str = "gridcast",
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -48,8 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named in ``spark.checkpoint.dir`` and it is never
-    replaced. Only a session without the setting (a local run) gets a fresh private
-    folder, so nothing is written to a machine-local path when a cluster names one.
+    replaced; a cluster without one is an error. A local session without the setting gets a
+    fresh private folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -59,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="gridcast-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

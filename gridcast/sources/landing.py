@@ -27,8 +27,7 @@ ADJUSTMENT_ITEM = T.StructType([
 
 def _unwrapped(payloads: DataFrame, item_schema: T.StructType) -> DataFrame:
     """payload_id, reason (NULL when usable) and the parsed item array."""
-    body = F.ltrim(F.col("body"))
-    first = F.substring(body, 1, 1)
+    first = F.regexp_extract("body", r"^\s*(\S)", 1)
     as_array = F.from_json(F.col("body"), T.ArrayType(item_schema))
     as_envelope = F.from_json(
         F.col("body"), T.StructType([T.StructField("data", T.ArrayType(item_schema))])

@@ -19,3 +19,10 @@ def test_trend_plus_cycle_is_recovered(spark):
         assert r["trend"] == pytest.approx(0.5 * i, abs=1e-6)
         assert r["seasonal"] == pytest.approx(10.0 * math.sin(2 * math.pi * i / 24), abs=1e-6)
         assert r["residual"] == pytest.approx(0.0, abs=1e-6)
+
+
+def test_missing_first_values_leave_no_hole_later(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(t0 + dt.timedelta(minutes=30 * i), 0.5 * i if i > 2 else None) for i in range(120)]
+    out = seasonal_decomposition(spark.createDataFrame(rows, "valueDateTimeOffset timestamp, premium double")).orderBy("valueDateTimeOffset").collect()
+    assert [r["trend"] for r in out] == pytest.approx([0.5 * i for i in range(120)])

@@ -103,3 +103,29 @@ def test_gbt_fits_and_predicts(table):
     out = fitted.predict(df.where("premium is not null")).toPandas()
     err = (out["premium"] - out["y_pred"]).abs().mean()
     assert err < out["premium"].std()
+
+
+def test_ridge_is_exact_beside_a_constant_feature(table):
+    df, feats = table
+    from pyspark.sql import functions as F
+    fitted = M.fit_member("ridge", df.withColumn("same", F.lit(4.0)), ["a", "same", "b", "c", "d"], {"alpha": 0.5})
+    xs, y = _scaled(df, feats)
+    want = np.linalg.solve(xs.T @ xs + 0.5 * np.eye(P), xs.T @ (y - y.mean()))
+    got = dict(M.coefficient_table(fitted))
+    assert got.pop("same") == 0.0
+    assert [got[f] for f in feats] == pytest.approx(want, rel=1e-6, abs=1e-8)
+
+
+def test_trees_keep_the_best_round_and_learn_from_all_rows(table):
+    df, feats = table
+    rows = df.where("premium is not null")
+    params = {"maxIter": 40, "maxDepth": 3, "minInstancesPerNode": 5}
+    errors = M.boosting_errors(rows, fit_preprocessing(rows, feats), params, patience=10)
+    kept = M.kept_round(errors)
+    assert len(errors) == min(40, kept + 10) and kept > 8 and errors[kept - 1] == min(errors) < errors[0] / 2
+    fitted = M.fit_member("gbt", rows, feats, {**params, "rounds": 7})
+    assert fitted.model.getNumTrees == 7
+
+
+def test_rounds_end_without_rows_to_validate():
+    assert M.kept_round([]) == 1 and M.kept_round([3.0, 1.0, 1.0]) == 2
