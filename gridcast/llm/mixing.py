@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.broadcast import broadcast_if_bounded
 from gridcast.session import cut_lineage, prepare
 from gridcast.sources.tables import table_path
 
@@ -103,12 +104,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     targets = cut_lineage(source_targets(sizes, weights))
     numbers = targets.withColumnRenamed("source", "name")
     by_number = cut_lineage(sizes.join(numbers, F.col("source").eqNullSafe(F.col("name"))).select("source_no", "size", "docs"))
-    copies = copies_by_size(by_number, balanced_rates(by_number, targets))
+    # One row per source and size: mostly small enough to leave the documents where they are.
+    copies = broadcast_if_bounded(cut_lineage(copies_by_size(by_number, balanced_rates(by_number, targets))))
     dealt = slim.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name").join(copies, ["source_no", "size"], "left")
     # The first documents of a class, in the order of part and place, get one copy more.
     part = F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("docs", F.lit(1)) / NUMBERED))
     keys = ["source_no", "size", "part"]
-    # Dealt anew, as the join before it has put all documents of a class into one task.
+    # Dealt by part, so that a class which many documents share spreads over many tasks.
     some = dealt.where("copies % docs > 0").withColumn("part", part).repartition(*keys)
     before = Window.partitionBy("source_no", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = some.groupBy(*keys).agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
