@@ -6,16 +6,12 @@ levelFrom + (levelTo - levelFrom) * j / (n - 1), or levelFrom when n = 1. Where
 of one unit overlap, the later record (higher record_id) owns the minute, even with a
 missing level. Segments with a missing or off-minute end, or no minutes, are skipped.
 
-Two evaluation paths share these rules:
-
-* ``minute_levels`` expands segments to one row per minute and resolves overwrites with a
-  grouped ``max_by`` on (unit, minute). It is the literal definition.
-* ``half_hour_sums`` never materialises minutes for the common case. Each segment is cut
-  into the half-hour bins it touches (usually one or two pieces). A window partitioned by
-  (unit, bin) flags bins where pieces of a unit overlap; partitioning by bin spreads even
-  a unit that files a large share of all records across many tasks. A non-overlapping
-  piece contributes its ramp sum in closed form, cnt*lf + (lt-lf)/(n-1) * (j0+j1)*cnt/2.
-  Only the few overlapping pieces are expanded to minutes and resolved.
+Resent copies of a record are removed first. The segments are then cut into the half-hour bins
+that they touch and dealt by (unit, bin), so a unit that files a large share of all records still
+spreads over many tasks. Whatever needs single minutes expands them after that shuffle, which
+moves one row per piece and never one per minute. Sums by half-hour expand only the pieces that
+share a minute with another; the ramp of every other piece is summed in closed form,
+cnt*lf + (lt-lf)/(n-1) * (j0+j1)*cnt/2.
 """
 
 from __future__ import annotations
@@ -33,36 +29,21 @@ CONTENT_COLUMNS = ["nationalGridBmUnit", "settlementDate", "settlementPeriod",
                    "timeFrom", "timeTo", "levelFrom", "levelTo"]
 
 
-def drop_resent(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def drop_resent(raw: DataFrame) -> DataFrame:
     """Records equal in content (every column but record_id) count once, at their lowest
-    record_id. ``keys`` are extra grouping columns that are functions of the content
-    (such as a bin of the segment), so the dedup can run inside another grouping."""
-    others = [c for c in rows.columns if c not in {"record_id", "content", "nationalGridBmUnit", *(keys or [])}]
-    first = rows.groupBy("nationalGridBmUnit", "content", *(keys or [])).agg(
-        F.min_by(F.struct("record_id", *others), F.col("record_id")).alias("_r"))
-    return first.select("nationalGridBmUnit", "content", *(keys or []),
-                        *[F.col("_r").getField(c).alias(c) for c in ["record_id", *others]])
+    record_id. Copies are combined before the shuffle, however often a record was resent."""
+    return raw.groupBy(*CONTENT_COLUMNS).agg(F.min("record_id").alias("record_id"))
 
 
 def kept_segments(raw: DataFrame) -> DataFrame:
-    """Parsed, valid segments with start/end minute (epoch seconds) and minute count n.
-
-    Columns: record_id, nationalGridBmUnit, content (the raw record without its id, used
-    to recognise resent records), s, e, n, lf, lt.
-    """
-    t_from = parse_utc_text("timeFrom")
-    t_to = parse_utc_text("timeTo")
-    content = F.struct(*[F.col(c) for c in CONTENT_COLUMNS if c != "nationalGridBmUnit"])
-    parsed = raw.select("record_id", "nationalGridBmUnit", content.alias("content"),
-                        t_from.alias("tf"), t_to.alias("tt"),
+    """Parsed, valid segments: record_id, nationalGridBmUnit, first and last minute s and e
+    (epoch seconds), minute count n, levels lf and lt."""
+    parsed = raw.select("record_id", "nationalGridBmUnit", parse_utc_text("timeFrom").alias("tf"), parse_utc_text("timeTo").alias("tt"),
                         F.col("levelFrom").alias("lf"), F.col("levelTo").alias("lt"))
-    valid = parsed.where(F.col("tf").isNotNull() & F.col("tt").isNotNull()
-                         & is_whole_minute(F.col("tf")) & is_whole_minute(F.col("tt")))
-    s = F.unix_seconds("tf")
-    e = F.unix_seconds("tt") - MINUTE_S
-    seg = valid.select("record_id", "nationalGridBmUnit", "content", s.alias("s"), e.alias("e"), "lf", "lt")
-    seg = seg.withColumn("n", F.floor((F.col("e") - F.col("s")) / MINUTE_S) + 1)
-    return seg.where(F.col("n") >= 1)
+    valid = parsed.where(is_whole_minute(F.col("tf")) & is_whole_minute(F.col("tt")))
+    seg = valid.select("record_id", "nationalGridBmUnit", F.unix_seconds("tf").alias("s"),
+                       (F.unix_seconds("tt") - MINUTE_S).alias("e"), "lf", "lt")
+    return seg.withColumn("n", F.floor((F.col("e") - F.col("s")) / MINUTE_S) + 1).where("n >= 1")
 
 
 def ramp_level(j: Column, n: Column, lf: Column, lt: Column) -> Column:
@@ -70,51 +51,32 @@ def ramp_level(j: Column, n: Column, lf: Column, lt: Column) -> Column:
     return F.when(n == 1, lf).otherwise(lf + (lt - lf) * j / (n - 1))
 
 
-def _expand_minutes(seg: DataFrame, lo: str = "s", hi: str = "e") -> DataFrame:
-    """One row per minute of [lo, hi] of each segment: unit, record_id, minute_s, level."""
-    minute = F.explode(F.sequence(F.col(lo), F.col(hi), F.lit(MINUTE_S)))
-    rows = seg.select("nationalGridBmUnit", "record_id", "s", "n", "lf", "lt", minute.alias("minute_s"))
-    j = (F.col("minute_s") - F.col("s")) / MINUTE_S
-    return rows.select("nationalGridBmUnit", "record_id", "minute_s",
-                       ramp_level(j.cast("long"), F.col("n"), F.col("lf"), F.col("lt")).alias("level"))
-
-
-def _resolve(minutes: DataFrame) -> DataFrame:
-    """Later record owns each (unit, minute); its level is taken even when NULL."""
-    return (minutes.groupBy("nationalGridBmUnit", "minute_s")
-            .agg(F.max_by("level", "record_id").alias("level")))
-
-
-def minute_levels(raw: DataFrame) -> DataFrame:
-    """One row per (unit, minute) covered by a kept segment: unit, minute (timestamp), level."""
-    resolved = _resolve(_expand_minutes(drop_resent(kept_segments(raw))))
-    return resolved.select("nationalGridBmUnit", F.timestamp_seconds("minute_s").alias("minute"), "level")
+def _level_at(minute: str) -> Column:
+    return ramp_level(((F.col(minute) - F.col("s")) / MINUTE_S).cast("long"), F.col("n"), F.col("lf"), F.col("lt"))
 
 
 def grid_bounds(seg: DataFrame) -> tuple[int | None, int | None]:
-    """First and last covered minute (epoch seconds) over all kept segments."""
+    """First and last covered minute (epoch seconds) over all kept segments. Reads the two
+    time columns only."""
     row = seg.agg(F.min("s").alias("lo"), F.max("e").alias("hi")).first()
     return row["lo"], row["hi"]
 
 
-def bin_pieces(seg: DataFrame, width_s: int = HALF_HOUR_S) -> DataFrame:
-    """Cut segments at bin edges: one row per (segment, bin) with the piece's minute range
-    [ps, pe] and an ``overlap`` flag for pieces that share a minute with another piece of
-    the same unit."""
-    first_bin = F.col("s") - F.pmod(F.col("s"), F.lit(width_s))
-    last_bin = F.col("e") - F.pmod(F.col("e"), F.lit(width_s))
-    pieces = seg.withColumn("bin", F.explode(F.sequence(first_bin, last_bin, F.lit(width_s))))
-    pieces = (pieces.withColumn("ps", F.greatest(F.col("s"), F.col("bin")))
-              .withColumn("pe", F.least(F.col("e"), F.col("bin") + (width_s - MINUTE_S))))
-    # Sorted by piece start, a piece shares a minute with another piece of its unit and
-    # bin exactly when it starts by the latest end before it or ends at or after the
-    # next start; both frames share one sort.
-    by_bin = Window.partitionBy("nationalGridBmUnit", "bin").orderBy("ps", "pe", "record_id")
-    before = by_bin.rowsBetween(Window.unboundedPreceding, -1)
-    hits_earlier = F.col("ps") <= F.max("pe").over(before)
-    hits_later = F.lead("ps").over(by_bin) <= F.col("pe")
-    return pieces.withColumn("overlap", F.coalesce(hits_earlier, F.lit(False))
-                             | F.coalesce(hits_later, F.lit(False)))
+def bin_pieces(seg: DataFrame) -> DataFrame:
+    """One row per segment and half-hour ``bin`` that it touches, with the first and last
+    minute of the piece, ps and pe."""
+    first_bin, last_bin = (F.col(c) - F.pmod(F.col(c), F.lit(HALF_HOUR_S)) for c in "se")
+    pieces = seg.withColumn("bin", F.explode(F.sequence(first_bin, last_bin, F.lit(HALF_HOUR_S))))
+    return pieces.withColumns({"ps": F.greatest("s", "bin"), "pe": F.least(F.col("e"), F.col("bin") + (HALF_HOUR_S - MINUTE_S))})
+
+
+def unit_minutes(seg: DataFrame) -> DataFrame:
+    """(nationalGridBmUnit, minute_s, level) of every minute that a segment covers. The later
+    record owns a minute, and its level is taken even when NULL."""
+    dealt = bin_pieces(seg).repartition("nationalGridBmUnit", "bin")
+    minutes = dealt.withColumn("minute_s", F.explode(F.sequence("ps", "pe", F.lit(MINUTE_S))))
+    owned = minutes.groupBy("nationalGridBmUnit", "bin", "minute_s").agg(F.max_by(_level_at("minute_s"), F.col("record_id")).alias("level"))
+    return owned.drop("bin")
 
 
 def piece_sum(ps: Column, pe: Column, s: Column, n: Column, lf: Column, lt: Column) -> Column:
@@ -126,24 +88,25 @@ def piece_sum(ps: Column, pe: Column, s: Column, n: Column, lf: Column, lt: Colu
     return F.coalesce(F.when(n == 1, cnt * lf).otherwise(ramp), F.lit(0.0))
 
 
-def half_hour_sums(pieces: DataFrame) -> DataFrame:
-    """Per bin: the sum over minutes in the bin of all units' levels (NULL levels ignored)
-    and nothing else. ``pieces`` must come from ``bin_pieces`` of the units to be summed."""
-    plain = pieces.where(~F.col("overlap"))
-    plain_sums = plain.select("bin", piece_sum(F.col("ps"), F.col("pe"), F.col("s"), F.col("n"),
-                                               F.col("lf"), F.col("lt")).alias("total"))
-    clashing = drop_resent(pieces.where(F.col("overlap")).drop("overlap"), ["bin"])
-    minutes = _resolve(_expand_minutes(clashing, "ps", "pe"))
-    clash_sums = minutes.select(
-        (F.col("minute_s") - F.pmod(F.col("minute_s"), F.lit(HALF_HOUR_S))).alias("bin"),
-        F.coalesce(F.col("level"), F.lit(0.0)).alias("total"))
-    return plain_sums.unionByName(clash_sums).groupBy("bin").agg(F.sum("total").alias("total"))
-
-
-def piece_minutes(pieces: DataFrame) -> DataFrame:
-    """Per (unit, minute) level from bin pieces, resolving overwrites only in bins where
-    pieces overlap. Columns: nationalGridBmUnit, minute_s, level."""
-    plain = _expand_minutes(pieces.where(~F.col("overlap")), "ps", "pe").drop("record_id")
-    clashing = drop_resent(pieces.where(F.col("overlap")).drop("overlap"), ["bin"])
-    resolved = _resolve(_expand_minutes(clashing, "ps", "pe"))
-    return plain.unionByName(resolved)
+def half_hour_sums(seg: DataFrame) -> DataFrame:
+    """(bin, total): the sum over the minutes of each bin of all units' levels, NULL ignored."""
+    # Sorted by start, a piece shares a minute with another one of its unit and bin exactly when
+    # it starts by the latest end before it or ends at or after the next start.
+    by_bin = Window.partitionBy("nationalGridBmUnit", "bin").orderBy("ps", "pe", "record_id")
+    hits_earlier = F.col("ps") <= F.max("pe").over(by_bin.rowsBetween(Window.unboundedPreceding, -1))
+    hits_later = F.lead("ps").over(by_bin) <= F.col("pe")
+    shares = F.coalesce(hits_earlier, F.lit(False)) | F.coalesce(hits_later, F.lit(False))
+    pieces = bin_pieces(seg).withColumn("shares", shares)
+    # A piece that shares minutes gives a row for each, any other one row at its start.
+    last = F.when(F.col("shares"), F.col("pe")).otherwise(F.col("ps"))
+    parts = pieces.withColumn("minute_s", F.explode(F.sequence(F.col("ps"), last, F.lit(MINUTE_S))))
+    whole = piece_sum(*map(F.col, ("ps", "pe", "s", "n", "lf", "lt")))
+    value = F.when(F.col("shares"), _level_at("minute_s")).otherwise(whole)
+    owned = parts.groupBy("nationalGridBmUnit", "bin", "minute_s").agg(F.max_by(value, F.col("record_id")).alias("value"))
+    return owned.groupBy("bin").agg(F.sum("value").alias("total"))
+
+
+def minute_levels(raw: DataFrame) -> DataFrame:
+    """One row per (unit, minute) covered by a kept segment: unit, minute (timestamp), level."""
+    levels = unit_minutes(kept_segments(drop_resent(raw)))
+    return levels.select("nationalGridBmUnit", F.timestamp_seconds("minute_s").alias("minute"), "level")

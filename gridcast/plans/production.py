@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.broadcast import broadcast_if_bounded
-from ..operators.segments import (HALF_HOUR_S, MINUTE_S, bin_pieces,
-                                  half_hour_sums, kept_segments, minute_levels, piece_minutes)
-from ..session import cut_lineage, prepare
+from ..operators.segments import (HALF_HOUR_S, MINUTE_S, drop_resent, grid_bounds,
+                                  half_hour_sums, kept_segments, minute_levels, unit_minutes)
+from ..session import prepare
 from ..sources.tables import read_table
 from .ingest import load_unit_reference, production_flag
 
@@ -30,28 +30,11 @@ def unit_minute_levels(raw_segments: DataFrame) -> DataFrame:
     return minute_levels(raw_segments)
 
 
-def with_production_flag(segments: DataFrame, reference: DataFrame) -> DataFrame:
-    """Attach ``is_production`` to segments from the unit reference (one row per unit)."""
-    typed = segments.join(broadcast_if_bounded(reference), "nationalGridBmUnit", "left")
-    unit_type = F.when(F.col("bmUnitType").isNull() | (F.col("bmUnitType") == ""), F.lit("M")) \
-        .otherwise(F.col("bmUnitType"))
-    return typed.withColumn("unitType", unit_type) \
-        .withColumn("is_production", production_flag("unitType")).drop("bmUnitType")
-
-
-def _production_pieces(raw_segments: DataFrame, reference: DataFrame):
-    """Grid bounds over all units and the bin pieces of production units.
-
-    The schedule feed is the largest table: it is scanned, parsed, cut at bin edges and
-    flagged for overlaps once, and the pieces are materialised in the checkpoint folder.
-    The grid bounds and both evaluation paths (closed-form sums, overlap resolution) then
-    read the compact pieces instead of parsing the text again.
-    """
-    flagged = with_production_flag(kept_segments(raw_segments), reference).drop("unitType")
-    pieces = cut_lineage(bin_pieces(flagged))
-    bounds = pieces.agg(F.min("s").alias("lo"), F.max("e").alias("hi")).first()
-    prod = pieces.where(F.col("is_production")).drop("is_production")
-    return bounds["lo"], bounds["hi"], prod
+def production_segments(raw_segments: DataFrame, reference: DataFrame) -> DataFrame:
+    """Kept segments of production units. Only units listed with another type drop out, so
+    unlisted ones stay; they leave before anything is shuffled."""
+    others = reference.where((F.col("bmUnitType") != "") & ~production_flag("bmUnitType")).select("nationalGridBmUnit")
+    return kept_segments(drop_resent(raw_segments.join(broadcast_if_bounded(others), "nationalGridBmUnit", "left_anti")))
 
 
 def production_minute_totals(spark: SparkSession, raw_segments: DataFrame,
@@ -61,10 +44,10 @@ def production_minute_totals(spark: SparkSession, raw_segments: DataFrame,
     The grid spans the first to the last covered minute over all units' kept segments and
     is generated as a distributed range.
     """
-    lo, hi, pieces = _production_pieces(raw_segments, reference)
+    lo, hi = grid_bounds(kept_segments(raw_segments))
     if lo is None:
         return spark.createDataFrame([], MINUTE_TOTALS_SCHEMA)
-    totals = piece_minutes(pieces).groupBy("minute_s").agg(F.sum("level").alias("total"))
+    totals = unit_minutes(production_segments(raw_segments, reference)).groupBy("minute_s").agg(F.sum("level").alias("total"))
     spine = spark.range(0, (hi - lo) // MINUTE_S + 1).select(
         (F.lit(lo) + F.col("id") * MINUTE_S).alias("minute_s"))
     joined = spine.join(totals, "minute_s", "left")
@@ -79,10 +62,10 @@ def production_half_hourly(spark: SparkSession, raw_segments: DataFrame,
     Computed without expanding minutes except where a unit's segments overlap: the bin
     sum of totals is the sum of every production piece's ramp over its minutes.
     """
-    lo, hi, pieces = _production_pieces(raw_segments, reference)
+    lo, hi = grid_bounds(kept_segments(raw_segments))
     if lo is None:
         return spark.createDataFrame([], HALF_HOURLY_SCHEMA)
-    sums = half_hour_sums(pieces)
+    sums = half_hour_sums(production_segments(raw_segments, reference))
     first_bin = lo - lo % HALF_HOUR_S
     last_bin = hi - hi % HALF_HOUR_S
     bins = spark.range(0, (last_bin - first_bin) // HALF_HOUR_S + 1).select(
