@@ -7,6 +7,7 @@ two-period shifts are derived and the target is renamed ``premium``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,8 +17,9 @@ from pyspark.sql import types as T
 
 from ..operators.dedup import latest_by_key
 from ..operators.ordered import ORD, add_ordinal, forward_fill, ordered_select
-from ..session import cut_lineage, prepare
-from .ingest import DateRange
+from ..operators.quality import failed_errors, quality_profile, validate
+from ..session import cut_lineage, output_folder, prepare, save_table
+from .ingest import DateRange, save_unit_reference
 from .registry import SOURCES, load_sources
 
 TS = "valueDateTimeOffset"
@@ -227,11 +229,6 @@ def load_bounded_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_series(join_sources(loaded)).drop(ORD)
 
 
-def load_derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _, _ = build_dataset(spark, data_dir)
-    return rows.drop(ORD)
-
-
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset over all sources and the full range, without the ordinal."""
     rows, _, _ = build_dataset(spark, data_dir)
@@ -241,12 +238,10 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- profile / checks
 
 def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.quality import quality_profile
     return quality_profile(load_dataset(spark, data_dir), TS)
 
 
 def load_validation(spark: SparkSession, data_dir: str, require_premium: bool = False) -> DataFrame:
-    from ..operators.quality import validate
     return validate(load_dataset(spark, data_dir), TS, TARGET, require_premium)
 
 
@@ -255,45 +250,41 @@ def load_validation(spark: SparkSession, data_dir: str, require_premium: bool =
 def write_dataset(rows: DataFrame, path: str) -> None:
     """Write the dataset partitioned by settlement date. Only the dates present in
     ``rows`` are replaced, so a rerun over a range overwrites that range and nothing else."""
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.repartition("settlementDate").write.mode("overwrite") \
-            .partitionBy("settlementDate").parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.repartition("settlementDate").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("settlementDate").parquet(path)
 
 
-def run_build_dataset(spark: SparkSession, data_dir: str, dataset_path: str, reference_path: str,
-                      start_date: str | None = None, end_date: str | None = None,
-                      sources: list[int] | None = None, require_premium: bool = False) -> dict:
-    """The dataset build job: load sources, join, clean, derive, validate, then write the
-    dataset (partitioned by date) and the unit reference table on its own.
+def save_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                 start_date: str | None = None, end_date: str | None = None,
+                 sources: list[int] | None = None, require_premium: bool = False) -> DataFrame:
+    """The dataset build job: load sources, join, clean, derive and validate, then write the
+    dataset (``dataset``, partitioned by date). Returns the dataset's rows.
 
-    Returns the status, derivation report and validation tables. Raises before writing
-    when an error-level check fails.
+    A rerun replaces the dates that it covers. Everything else goes to a new folder of the run
+    beside it: load status of the sources (``status``), ``derivations``, ``checks`` and the unit
+    reference (``unit_reference``). A failed check of level error stops the job before it writes
+    the dataset.
     """
-    from ..operators.quality import failed_errors, validate
-    from .ingest import write_unit_reference
-
-    prepare(spark)
-    loaded, status = load_sources(spark, data_dir, sources, DateRange(start_date, end_date))
-    if not any(SOURCES[n].is_series for n in loaded):
-        raise RuntimeError("no series source could be loaded")
-    rows, report = derive_features(clean_series(join_sources(loaded)))
+    rows, status, report = build_dataset(spark, data_dir, start_date, end_date, sources)
     rows = rows.drop(ORD)
-    checks = validate(rows, TS, TARGET, require_premium).persist()
-    errors = failed_errors(checks)
+    root = output_folder(spark, "dataset", output_dir)
+    run = f"{root}/run-{uuid.uuid4().hex}"
+    status = save_table(status, f"{run}/status")
+    save_table(report, f"{run}/derivations")
+    errors = failed_errors(save_table(validate(rows, TS, TARGET, require_premium), f"{run}/checks"))
     if errors:
         raise ValueError(f"dataset failed validation: {errors}")
     if "settlementDate" in rows.columns:
-        write_dataset(rows, dataset_path)
+        write_dataset(rows, f"{root}/dataset")
     else:
-        rows.write.mode("overwrite").parquet(dataset_path)
-    if 6 in loaded:
-        write_unit_reference(loaded[6], reference_path)
-    return {"status": status, "derivations": report, "checks": checks}
+        save_table(rows, f"{run}/dataset")
+    if not status.where("source = 6 and status = 'loaded'").isEmpty():
+        save_unit_reference(spark, data_dir, run)
+    return rows
+
+
+def report_derived_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The dataset's rows; which derivations were made or skipped is written as ``derivations``."""
+    rows, _, report = build_dataset(spark, data_dir)
+    save_table(report, f"{output_folder(spark, 'dataset', output_dir)}/derivations")
+    return rows.drop(ORD)

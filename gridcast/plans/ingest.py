@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import parse_utc_text
 from ..operators.asof import latest_vintage
 from ..operators.dedup import earliest_by_key, latest_by_key
-from ..session import prepare
+from ..session import output_folder, prepare, save_table
 from ..sources.landing import payload_items, payload_quarantine
 from ..sources.tables import read_table
 
@@ -137,15 +137,6 @@ def load_indicated_imbalance(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------- adjustments (source 5)
 
-def adjustment_items(payloads: DataFrame) -> DataFrame:
-    """One row per item of every usable response (see ``sources.landing``)."""
-    return payload_items(payloads)
-
-
-def adjustment_quarantine(payloads: DataFrame) -> DataFrame:
-    return payload_quarantine(payloads)
-
-
 def adjustment_totals(items: DataFrame, dates: DateRange = FULL_RANGE) -> DataFrame:
     """Total adjustment volume (MWh) per (settlementDate, settlementPeriod).
 
@@ -163,7 +154,17 @@ def adjustment_totals(items: DataFrame, dates: DateRange = FULL_RANGE) -> DataFr
 
 def load_adjustment_items(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return adjustment_items(read_table(spark, data_dir, "adjustment_payloads"))
+    return payload_items(read_table(spark, data_dir, "adjustment_payloads"))
+
+
+def land_adjustment_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the items of all usable responses (``items``) and the responses that yield none,
+    with the reason (``quarantine``); returns the items."""
+    prepare(spark)
+    payloads = read_table(spark, data_dir, "adjustment_payloads")
+    root = output_folder(spark, "adjustments", output_dir)
+    save_table(payload_quarantine(payloads), f"{root}/quarantine")
+    return save_table(payload_items(payloads), f"{root}/items")
 
 
 def load_adjustment_totals(spark: SparkSession, data_dir: str, dates: DateRange = FULL_RANGE) -> DataFrame:
@@ -184,9 +185,10 @@ def load_unit_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_reference(units)
 
 
-def write_unit_reference(reference: DataFrame, path: str) -> None:
-    """Write the reference table on its own, sorted by unit id."""
-    reference.orderBy("nationalGridBmUnit").write.mode("overwrite").parquet(path)
+def save_unit_reference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the reference table on its own (``unit_reference``), sorted by unit id."""
+    root = output_folder(spark, "units", output_dir)
+    return save_table(load_unit_reference(spark, data_dir), f"{root}/unit_reference", "nationalGridBmUnit")
 
 
 def production_flag(type_col: str = "unitType"):
@@ -241,6 +243,14 @@ def load_parsed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_segments(read_table(spark, data_dir, "physical_notifications"))
 
 
+def report_parsed_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The parsed segments; how many ends did not parse is written as ``unparsable_ends``."""
+    parsed = load_parsed_segments(spark, data_dir)
+    counts = unparsable_end_count(read_table(spark, data_dir, "physical_notifications", ["timeFrom", "timeTo"]))
+    save_table(counts, f"{output_folder(spark, 'schedules', output_dir)}/unparsable_ends")
+    return parsed
+
+
 # ------------------------------------------------------------------ settlement calendar
 
 def settlement_calendar(spark: SparkSession, start_date: str, end_date: str,

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..operators.broadcast import broadcast_if_bounded
 from ..operators.segments import (HALF_HOUR_S, MINUTE_S, drop_resent, grid_bounds,
                                   half_hour_sums, kept_segments, minute_levels, unit_minutes)
-from ..session import prepare
+from ..session import output_folder, prepare, save_table
 from ..sources.tables import read_table
 from .ingest import load_unit_reference, production_flag
 
@@ -94,5 +94,7 @@ def load_production_half_hourly(spark: SparkSession, data_dir: str) -> DataFrame
                                   load_unit_reference(spark, data_dir))
 
 
-def write_production_series(series: DataFrame, path: str) -> None:
-    series.write.mode("overwrite").parquet(path)
+def save_production_half_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the half-hourly series (``production``) in time order."""
+    root = output_folder(spark, "production", output_dir)
+    return save_table(load_production_half_hourly(spark, data_dir), f"{root}/production", "valueDateTimeOffset")

@@ -31,7 +31,7 @@ from ..modeling.search import TRIALS, search
 from ..modeling.splits import (date_bounds, date_sides, expanding_folds, holdout_bounds, holdout_sides,
                                walk_forward_steps)
 from ..operators.ordered import ORD
-from ..session import cut_lineage, prepare, scratch_path
+from ..session import cut_lineage, output_folder, prepare, save_table, scratch_path
 from .dataset import TARGET, TS, load_dataset
 from .evaluation import CONFIDENCE, LOWER_Q, UPPER_Q, listing_rank
 from .features import (DEFAULT_SPEC, FeatureSpec, elapsed_hours, fill_gaps, min_micros, modal_time_step, regularized,
@@ -123,11 +123,11 @@ def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_di
     percentiles_df = spark.createDataFrame([(best, p_lower, p_upper)], "model string, p_lower double, p_upper double")
     if output_dir:
         root = output_dir.rstrip("/")
-        metrics_df.write.mode("overwrite").parquet(f"{root}/metrics")
-        forecast_df.orderBy("timestamp").write.mode("overwrite").parquet(f"{root}/test_forecast")
-        importance_df.write.mode("overwrite").parquet(f"{root}/importance")
-        percentiles_df.write.mode("overwrite").parquet(f"{root}/residual_percentiles")
-        search_df.write.mode("overwrite").parquet(f"{root}/search")
+        save_table(metrics_df, f"{root}/metrics")
+        save_table(forecast_df, f"{root}/test_forecast", "timestamp")
+        save_table(importance_df, f"{root}/importance")
+        save_table(percentiles_df, f"{root}/residual_percentiles")
+        save_table(search_df, f"{root}/search")
     return {"metrics": metrics_df, "forecast": forecast_df, "importance": importance_df,
             "search": search_df, "percentiles": percentiles_df, "bundle": bundle_path, "best": best}
 
@@ -186,7 +186,7 @@ def run_forecast(spark: SparkSession, data_dir: str, bundle_path: str, n_steps:
     out = scored.select(TS, y.alias("y_pred"), (y + F.lit(lo)).alias("y_lower"), (y + F.lit(hi)).alias("y_upper"),
                         F.lit(meta["confidence"]).alias("confidence_level")).orderBy(TS)
     if output_path:
-        out.write.mode("overwrite").parquet(output_path)
+        return save_table(out, output_path, TS)
     return out
 
 
@@ -327,7 +327,8 @@ def load_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_training(spark, data_dir, _bundle_dir(spark))["metrics"]
+    """Trains and writes metrics, test forecast, importance, percentiles and search results."""
+    return run_training(spark, data_dir, _bundle_dir(spark), output_folder(spark, "training"))["metrics"]
 
 
 def load_refit_and_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,4 +343,4 @@ def load_refit_and_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_forecast_future(spark: SparkSession, data_dir: str, n_steps: int = 24) -> DataFrame:
     path = _bundle_dir(spark)
     run_training(spark, data_dir, path)
-    return run_forecast(spark, data_dir, path, n_steps)
+    return run_forecast(spark, data_dir, path, n_steps, f"{output_folder(spark, 'forecast')}/forecast")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +78,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables written by a job."""
     return checkpoint_dir(spark).rstrip("/") + "/" + name
+
+
+def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """Where a job writes its tables: ``output_dir``, or else a new folder of this run beside
+    the checkpoints."""
+    return (output_dir or scratch_path(spark, f"{job}-{uuid.uuid4().hex}")).rstrip("/")
+
+
+def save_table(table: DataFrame, path: str, *order: str) -> DataFrame:
+    """Write ``table``, sorted by ``order`` if given, and return it as written. What ``path``
+    holds already is never replaced; that is an error."""
+    (table.orderBy(*order) if order else table).write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
