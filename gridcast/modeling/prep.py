@@ -1,17 +1,19 @@
 """Preprocessing statistics fitted on training rows only: exact medians for imputation and
-mean / population standard deviation for scaling. Both are single aggregations whose
-results (one value per feature) are small enough to keep on the driver and in bundles."""
+mean / population standard deviation for scaling. They come from one aggregation keyed by feature;
+its results (one row per feature) are small enough to keep on the driver and in bundles."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ordered import ORD
+from ..operators.unpivot import VALUE, column_statistics, doubles
 
 TS = "valueDateTimeOffset"
 TARGET = "premium"
@@ -23,59 +25,70 @@ def feature_columns(df: DataFrame, exclude: tuple[str, ...] = (TS, TARGET, ORD))
             if isinstance(f.dataType, (T.NumericType, T.BooleanType)) and f.name not in exclude]
 
 
-def _long(one: DataFrame, names: list[str], fields: list[tuple[str, str]]) -> DataFrame:
-    items = F.array(*[F.struct(F.lit(n).alias("feature"), *[F.col(f"{p}{i}").cast("double").alias(a)
-                                                             for a, p in fields])
-                      for i, n in enumerate(names)])
-    return one.select(F.explode(items).alias("r")).select("r.*")
-
-
 def median_table(train: DataFrame, features: list[str]) -> DataFrame:
     """feature, median (exact; mean of the two middle values for an even count)."""
-    one = train.agg(*[F.median(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(features)])
-    return _long(one, features, [("median", "_m")])
+    return column_statistics(train, features, F.median(VALUE).alias("median")) \
+        .select(F.col("column_name").alias("feature"), "median")
 
 
 def scaler_table(train: DataFrame, features: list[str]) -> DataFrame:
     """feature, mean, std (population), scale (std, or 1 where std is 0)."""
-    one = train.agg(*[F.avg(F.col(c).cast("double")).alias(f"_a{i}") for i, c in enumerate(features)],
-                    *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(features)])
-    long = _long(one, features, [("mean", "_a"), ("std", "_s")])
-    return long.withColumn("scale", F.when((F.col("std") == 0) | F.col("std").isNull(), 1.0).otherwise(F.col("std")))
+    stats = column_statistics(train, features, F.avg(VALUE).alias("mean"), F.stddev_pop(VALUE).alias("std"))
+    scale = F.when((F.col("std") == 0) | F.col("std").isNull(), 1.0).otherwise(F.col("std"))
+    return stats.select(F.col("column_name").alias("feature"), "mean", "std", scale.alias("scale"))
 
 
 @dataclass
 class Preprocessing:
+    """Median, mean and scale by feature; ``constant`` names the features that have one value in
+    the training rows once imputed."""
     features: list[str]
     medians: dict[str, float | None]
     means: dict[str, float]
     scales: dict[str, float]
+    constant: frozenset[str] = frozenset()
 
     def rows(self) -> list[tuple]:
         return [(f, self.medians.get(f), self.means.get(f), self.scales.get(f)) for f in self.features]
 
+    def without_constants(self) -> Preprocessing:
+        """The same for the features that vary; for all if none does."""
+        varying = [f for f in self.features if f not in self.constant]
+        return Preprocessing(varying or self.features, self.medians, self.means, self.scales)
 
-def fit_preprocessing(train: DataFrame, features: list[str]) -> Preprocessing:
-    medians = {r["feature"]: r["median"] for r in median_table(train, features).collect()}
-    imputed = impute(train, features, medians)
-    stats = scaler_table(imputed, features).collect()
-    return Preprocessing(features, medians, {r["feature"]: r["mean"] for r in stats},
-                         {r["feature"]: r["scale"] for r in stats})
 
-
-def impute(df: DataFrame, features: list[str], medians: dict) -> DataFrame:
-    fill = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")) for c in features}
-    return df.withColumns({c: e for c, e in fill.items()})
+def fit_preprocessing(train: DataFrame, features: list[str]) -> Preprocessing:
+    """Medians of ``train``, and means and scales of its values with gaps filled by the median."""
+    stats = column_statistics(
+        train, features, F.median(VALUE).alias("median"), F.avg(VALUE).alias("mean"), F.var_pop(VALUE).alias("var"),
+        F.count(VALUE).alias("n"), F.count(F.lit(1)).alias("rows"), (F.min(VALUE) == F.max(VALUE)).alias("same")).collect()
+    prep = Preprocessing(features, {}, {}, {}, frozenset(r["column_name"] for r in stats if r["same"] is not False))
+    for r in stats:
+        name = r["column_name"]
+        prep.medians[name] = r["median"]
+        if not r["n"]:
+            prep.means[name], prep.scales[name] = None, 1.0
+            continue
+        # The values and the filled gaps are two groups, the second without spread.
+        known = r["n"] / r["rows"]
+        gap = r["median"] - r["mean"]
+        prep.means[name] = r["mean"] + (1 - known) * gap
+        spread = math.sqrt(known * r["var"] + known * (1 - known) * gap * gap)
+        prep.scales[name] = 1.0 if name in prep.constant or spread == 0 else spread
+    return prep
 
 
 def assemble(df: DataFrame, prep: Preprocessing, scale: bool, out: str = "features") -> DataFrame:
-    """Impute (and optionally scale) the features, then assemble them into ``out``."""
-    cols = []
-    for c in prep.features:
-        x = F.coalesce(F.col(c).cast("double"), F.lit(prep.medians.get(c)).cast("double"))
-        if scale:
-            x = (x - F.lit(prep.means.get(c) or 0.0)) / F.lit(prep.scales.get(c) or 1.0)
-        cols.append(F.coalesce(x, F.lit(0.0)).alias(f"_f{len(cols)}"))
-    staged = df.select("*", *cols)
-    assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(cols))], outputCol=out)
-    return assembler.transform(staged).drop(*[f"_f{i}" for i in range(len(cols))])
+    """Impute (and optionally scale) the features, then assemble them into the vector ``out``.
+    A feature without any training value counts as 0."""
+    medians = [prep.medians.get(c) for c in prep.features]
+    x = F.zip_with(doubles(prep.features), _constants([m or 0.0 for m in medians]), lambda v, fill: F.coalesce(v, fill))
+    if scale:
+        x = F.zip_with(x, _constants([prep.means.get(c) or 0.0 for c in prep.features]), lambda v, mean: v - mean)
+        x = F.zip_with(x, _constants([prep.scales.get(c) or 1.0 for c in prep.features]), lambda v, unit: v / unit)
+    return df.select("*", array_to_vector(x).alias(out))
+
+
+def _constants(values: list[float]) -> Column:
+    items = ", ".join(f"double('{float(v)!r}')" for v in values)
+    return F.expr(f"array({items})")

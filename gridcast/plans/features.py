@@ -19,6 +19,7 @@ from ..functions.calendar import calendar_columns
 from ..functions.fourier import FOURIER_HARMONICS, FOURIER_PERIODS_H, fourier_columns
 from ..operators.ordered import ORD, add_ordinal, fill_all_forward, forward_fill_unbounded, ordered_select
 from ..operators.regrid import regularize
+from ..operators.unpivot import VALUE, column_statistics
 from ..session import cut_lineage
 from .dataset import PRE_SHIFTED, TARGET, TS, load_dataset
 
@@ -180,12 +181,8 @@ def variance_ranking(features: DataFrame, top: int = 15, exclude_prefix: str = f
              and f.name not in exclude and not f.name.startswith(exclude_prefix)]
     if not cands:
         return features.sparkSession.createDataFrame([], "rank int, column_name string, variance double")
-    one = features.agg(*[F.var_samp(_numeric(c, features.schema).cast("double")).alias(f"_v{i}")
-                         for i, c in enumerate(cands)])
-    long = one.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(f"_v{i}").alias("variance"))
-        for i, c in enumerate(cands)])).alias("v")).select("v.*")
-    kept = long.where(F.col("variance").isNotNull() & (F.col("variance") > 0) & ~F.isnan("variance"))
+    found = column_statistics(features, cands, F.var_samp(VALUE).alias("variance"))
+    kept = found.where(F.col("variance").isNotNull() & (F.col("variance") > 0) & ~F.isnan("variance"))
     # At most one row per candidate column: the ranking runs in one small task.
     ranked = kept.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("variance").desc(), F.col("position"))).cast("int"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -291,18 +292,21 @@ def walk_forward(matrix: DataFrame, features: list[str], steps: int = 5, params:
                  ) -> list[tuple[str, float, float, int]]:
     """Refit every member per forward step with fixed parameters; (model, mae_mean,
     mae_std (population), steps) including the member-mean ensemble."""
-    n = matrix.count()
-    per_model: dict[str, list[float]] = {m: [] for m in ORDER}
-    for _, train_end, test_end in walk_forward_steps(n, steps):
+
+    def maes(step: tuple[int, int, int]) -> dict[str, float]:
+        _, train_end, test_end = step
         train = matrix.where(F.col(ORD) < train_end)
         test = matrix.where((F.col(ORD) >= train_end) & (F.col(ORD) < test_end))
         prep = fit_preprocessing(train.where(F.col(TARGET).isNotNull()), features)
         fitted = {k: M.fit_member(k, train, features, (params or {}).get(k), prep) for k in M.MEMBERS}
-        for m, mae, _ in M.mae_rmse(M.predict_members(fitted, test, [TS, ORD, TARGET]), ORDER):
-            per_model[m].append(mae)
+        return {m: mae for m, mae, _ in M.mae_rmse(M.predict_members(fitted, test, [TS, ORD, TARGET]), ORDER)}
+
+    # Boosting is many short jobs one after another, so the steps run side by side.
+    with ThreadPoolExecutor(max_workers=steps) as pool:
+        found = list(pool.map(maes, walk_forward_steps(matrix.count(), steps)))
     out = []
     for m in ORDER:
-        vals = per_model[m]
+        vals = [step[m] for step in found]
         mean = sum(vals) / len(vals)
         std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
         out.append((m, mean, std, len(vals)))

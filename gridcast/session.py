@@ -37,7 +37,10 @@ def build_session(master: str = "local[*]", app_name: str = "gridcast",
                .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Recording the Python line behind every column expression takes longer than
+               # building it. Only a new session can turn it off.
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
