@@ -17,6 +17,9 @@ from ..operators.unpivot import VALUE, column_statistics, doubles
 
 TS = "valueDateTimeOffset"
 TARGET = "premium"
+#: Values that differ by less than this share of the largest differ by round-off only, as rolling
+#: statistics of a regular pattern do. Scaled by such a spread, the next other value would explode.
+ROUND_OFF = 1e-12
 
 
 def feature_columns(df: DataFrame, exclude: tuple[str, ...] = (TS, TARGET, ORD)) -> list[str]:
@@ -41,7 +44,7 @@ def scaler_table(train: DataFrame, features: list[str]) -> DataFrame:
 @dataclass
 class Preprocessing:
     """Median, mean and scale by feature; ``constant`` names the features that have one value in
-    the training rows once imputed."""
+    the training rows once imputed, up to round-off."""
     features: list[str]
     medians: dict[str, float | None]
     means: dict[str, float]
@@ -59,9 +62,11 @@ class Preprocessing:
 
 def fit_preprocessing(train: DataFrame, features: list[str]) -> Preprocessing:
     """Medians of ``train``, and means and scales of its values with gaps filled by the median."""
+    lowest, highest = F.min(VALUE), F.max(VALUE)
+    same = highest - lowest <= ROUND_OFF * F.greatest(F.abs(lowest), F.abs(highest))
     stats = column_statistics(
         train, features, F.median(VALUE).alias("median"), F.avg(VALUE).alias("mean"), F.var_pop(VALUE).alias("var"),
-        F.count(VALUE).alias("n"), F.count(F.lit(1)).alias("rows"), (F.min(VALUE) == F.max(VALUE)).alias("same")).collect()
+        F.count(VALUE).alias("n"), F.count(F.lit(1)).alias("rows"), same.alias("same")).collect()
     prep = Preprocessing(features, {}, {}, {}, frozenset(r["column_name"] for r in stats if r["same"] is not False))
     for r in stats:
         name = r["column_name"]

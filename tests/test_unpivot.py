@@ -28,3 +28,9 @@ def test_gaps_are_filled_before_scaling(spark):
     last = assemble(df, prep, scale=True).where("a is null").first()["features"]
     assert abs(last[0] + 1.5 / 14.75 ** 0.5) < 1e-12 and abs(last[1]) < 1e-12 and last[2] == 0.0
     assert list(assemble(df, prep, scale=False).where("a is null").first()["features"]) == [2.0, 0.1, 0.0]
+
+
+def test_a_spread_of_round_off_is_none(spark):
+    df = spark.createDataFrame([(13.999999999999996, 1e-9), (14.000000000000005, 3e-9)], "std double, small double")
+    prep = fit_preprocessing(df, ["std", "small"])
+    assert prep.constant == {"std"} and prep.scales["std"] == 1.0 and abs(prep.scales["small"] - 1e-9) < 1e-20
