@@ -124,8 +124,10 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     parts = []
     for k in range(shards):
         shard = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == k)
-        parts.append(locate_runs(named, [r.phrase for r in shard.collect()]))
-    runs = cut_lineage(reduce(DataFrame.union, parts))
+        # An automaton without phrases cannot search.
+        if listed := [r.phrase for r in shard.collect()]:
+            parts.append(locate_runs(named, listed))
+    runs = cut_lineage(reduce(DataFrame.union, parts or [locate_runs(named.limit(0), [])]))
     first = runs.select("id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("id").alias("lo"))
     each = runs.select("id", F.explode(F.arrays_zip("places", "hashes")).alias("run")).select("id", "run.places", F.col("run.hashes").alias("hash"))
     repeated = each.join(first, "hash").where("id > lo")

@@ -39,3 +39,14 @@ def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "w " * 60), (None, "w " * 60)], "doc_id long, text string")
     assert [r.n_removed for r in repeats.cut_repeats(docs).collect()] == [0, 0]
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_documents_without_common_phrases(spark, monkeypatch):
+    text = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    result = lambda docs: {r.id: (r.n_words, r.n_removed, r.text) for r in repeats.cut_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    apart = [(1, text("a", 60)), (2, text("b", 60))]
+    assert result(apart) == {d: (60, 0, t) for d, t in apart}
+    # With a shard for each phrase, some shards stay empty.
+    monkeypatch.setattr(repeats, "SHARD_PHRASES", 1)
+    shared = text("c", 150)
+    assert result([*apart, (3, shared), (4, f"{shared} end")]) == {d: (60, 0, t) for d, t in apart} | {3: (150, 0, shared), 4: (151, 150, "end")}
