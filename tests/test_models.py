@@ -5,6 +5,7 @@ import pytest
 
 from gridcast.modeling import models as M
 from gridcast.modeling.prep import fit_preprocessing, median_table, scaler_table
+from gridcast.modeling.search import FoldData
 
 P = 4
 
@@ -129,3 +130,15 @@ def test_trees_keep_the_best_round_and_learn_from_all_rows(table):
 
 def test_rounds_end_without_rows_to_validate():
     assert M.kept_round([]) == 1 and M.kept_round([3.0, 1.0, 1.0]) == 2
+
+
+def test_tree_trials_score_the_trees_that_a_fit_would_keep(table):
+    df, feats = table
+    params = {"maxIter": 60, "maxDepth": 3, "minInstancesPerNode": 5, "subsamplingRate": 1.0, "stepSize": 0.05}
+    fold = FoldData("gbt", df, feats, 190, 240)
+    got = fold.mae("gbt", params)
+    fold.release()
+    fitted = M.fit_member("gbt", df.where("ord < 190"), feats, params)
+    after = fitted.predict(df.where("ord >= 190 and ord < 240")).toPandas()
+    assert fitted.params["rounds"] > 20
+    assert got == pytest.approx((after["premium"] - after["y_pred"]).abs().mean(), rel=1e-6)
