@@ -28,6 +28,9 @@ TRAIN_DOCS = 4000
 #: A sequence belongs to a language if it occurs in this share of its documents.
 LEAST_SHARE = 0.01
 UNKNOWN = "und"
+#: A text fits a language if it scores this share of what the language's documents mostly do. Texts
+#: in other languages score about a tenth, as related ones have some sequences in common.
+LEAST_FIT = 0.25
 
 
 @dataclass
@@ -55,16 +58,22 @@ def _slots(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     return [((hashes + np.uint64(k) * step) & np.uint64(size - 1)).astype(np.int64) for k in range(HASHES)]
 
 
+def _drawn(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """About TRAIN_DOCS of the (id, text, lang) ``rows`` of each language, drawn by a hash of their
+    id, and how many rows each language has. Rows without language are left out."""
+    rows = rows.where("lang is not null")
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    share = F.element_at(F.create_map(*[F.lit(x) for lang in sorted(sizes) for x in (lang, TRAIN_DOCS / sizes[lang])]), F.col("lang")) if sizes else F.lit(0.0)
+    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)), sizes
+
+
 def train_filters(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> LanguageFilters:
     """Filters of the languages in ``docs`` (at most 64), from about TRAIN_DOCS documents each,
     drawn by a hash of their id. Rows without language are left out."""
-    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    drawn, sizes = _drawn(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
     if len(sizes) > 64:
         raise ValueError(f"{len(sizes)} languages; the filters hold 64")
     languages = sorted(sizes)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, TRAIN_DOCS / sizes[lang])]), F.col("lang")) if languages else F.lit(0.0)
-    drawn = rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.text_chunks(batches, "text"):
@@ -127,6 +136,27 @@ def document_filters(docs: DataFrame) -> LanguageFilters:
     return train_filters(docs.where(~_held_out("doc_id")), "doc_id", "text", "lang")
 
 
+def documents_in_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that have no text or letter or that fit none of the labelled languages.
+
+    What a language's documents mostly score is measured on labelled ones that its filter was not
+    learnt from. The score of a short text says little, so it may lie one standard error lower,
+    which a text of a few words always does. Where a language has no such documents, or no
+    document has a label, nothing is known to judge by, and texts with letters stay.
+    """
+    filters = document_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    held_out, _ = _drawn(docs.where(_held_out("doc_id")).select(F.col("doc_id").cast("string").alias("id"), "text", "lang"))
+    scored = predict_language(held_out, filters).where(f"_lang <> '{UNKNOWN}'")
+    usual = scored.groupBy("lang").agg(F.percentile_approx("_score", 0.5).alias("score")).collect()
+    least = F.coalesce(*[F.when(F.col("_lang") == r.lang, F.lit(LEAST_FIT * r.score)) for r in usual], F.lit(0.0))
+    # Neighbouring sequences overlap, so only every GRAM-th counts as one more observation.
+    seen = F.greatest(F.octet_length("text") - GRAM + 1, F.lit(1)) / GRAM
+    fits = F.col("_score") >= least - F.sqrt(least * (1 - least) / seen)
+    return predict_language(docs, filters).where(F.col("_lang") != UNKNOWN).where(fits).select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by filters learnt from four fifths of them."""
     prepare(spark)
