@@ -2,7 +2,7 @@
 
 Patterns catch assignments, access keys and hexadecimal strings. Two Markov models of characters,
 one of random strings and one of ordinary identifiers, judge every other long token by the ratio
-of their likelihoods. Both are learnt from a labelled sample: what the patterns catch in some of
+of their likelihoods, or what the patterns leave of it. Both are learnt from a labelled sample: what the patterns catch in some of
 the documents stands for random strings, the other tokens there for identifiers.
 """
 
@@ -29,7 +29,9 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "random"]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
-TOKEN = re.compile("[A-Za-z0-9+/_.=-]{16,}")
+#: Characters of a token, or of what patterns leave of one, from which on the models judge it.
+LEAST_TOKEN = 16
+TOKEN = re.compile(f"[A-Za-z0-9+/_.=-]{{{LEAST_TOKEN},}}")
 IDENTIFIER = re.compile("[A-Za-z0-9+/_.=-]{6,}")
 #: Documents that the models are learnt from, about.
 TRAIN_DOCS = 20_000
@@ -48,9 +50,21 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
-def _uncaught(text: str, spans: list[tuple[str, int, int]], pattern: re.Pattern) -> list[re.Match]:
-    found = pattern.finditer(text)
-    return [m for m in found if not any(lo < m.end() and m.start() < hi for _, lo, hi in spans)]
+def _uncaught(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
+    """Identifiers that no span touches."""
+    return [m[0] for m in IDENTIFIER.finditer(text) if not any(lo < m.end() and m.start() < hi for _, lo, hi in spans)]
+
+
+def _uncovered(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of the parts of tokens that lie outside all spans and are long enough."""
+    parts = []
+    for m in TOKEN.finditer(text):
+        at = m.start()
+        for lo, hi in sorted((lo, hi) for _, lo, hi in spans if lo < m.end() and m.start() < hi):
+            parts.append((at, lo))
+            at = max(at, hi)
+        parts.append((at, m.end()))
+    return [(lo, hi) for lo, hi in parts if hi - lo >= LEAST_TOKEN]
 
 
 def _steps(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +87,7 @@ def random_ratio(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             sets: tuple[set, set] = set(), set()
             for text in filter(None, batch.column("text").to_pylist()):
                 spans = pattern_spans(text)
-                sets[0].update(m[0] for m in _uncaught(text, spans, IDENTIFIER))
+                sets[0].update(_uncaught(text, spans))
                 sets[1].update(re.split("[^A-Za-z0-9+/_.=-]", text[lo:hi])[-1] for _, lo, hi in spans)
             for label, tokens in enumerate(sets):
                 step, n = np.unique(_steps(sorted(tokens))[0], return_counts=True) if tokens else ([], [])
@@ -98,10 +112,10 @@ def random_ratio(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def secret_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, by start and then in the order of KINDS."""
     spans = pattern_spans(text)
-    if tokens := _uncaught(text, spans, TOKEN):
-        steps, begin = _steps([m[0] for m in tokens])
+    if parts := _uncovered(text, spans):
+        steps, begin = _steps([text[lo:hi] for lo, hi in parts])
         scores = np.add.reduceat(np.where(steps < 0, 0, ratio[steps]), begin)
-        spans += [("random", m.start(), m.end()) for m, s in zip(tokens, scores.tolist()) if s > math.log(ODDS)]
+        spans += [("random", lo, hi) for (lo, hi), s in zip(parts, scores.tolist()) if s > math.log(ODDS)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
