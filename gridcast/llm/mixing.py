@@ -123,10 +123,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix has them: each row as many times as it is taken, with ``copy`` from 1."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("id").agg(F.max("copies").alias("_copies")).withColumnRenamed("id", "_id")
-    mixed = docs.join(taken.hint("shuffle_hash"), docs["doc_id"] == taken["_id"])
-    return mixed.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("copy"))
+    """``docs`` as the mix has them: each row as many times as it is taken, with ``copy`` from 1.
+    Rows without ``doc_id`` are documents of their own."""
+    # They get a number instead, which has to stay the same, so they are stored with it.
+    unnamed = cut_lineage(docs.where("doc_id is null").withColumn("_row", F.monotonically_increasing_id()))
+    rows = docs.where("doc_id is not null").withColumn("_row", F.lit(None).cast("long")).union(unnamed)
+    keyed = rows.withColumn("_key", F.struct("doc_id", "_row"))
+    taken = mix_sources(keyed, "_key").where("copies > 0").groupBy("id").agg(F.max("copies").alias("_copies")).withColumnRenamed("id", "_id")
+    mixed = keyed.join(taken.hint("shuffle_hash"), keyed["_key"] == taken["_id"])
+    return mixed.select(*[keyed[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("copy"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

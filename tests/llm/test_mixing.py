@@ -52,3 +52,9 @@ def test_mix_repeats_documents(spark):
     want = {r.id: r.copies for r in mix_sources(docs).collect()}
     assert {r.doc_id: r["count"] for r in out.groupBy("doc_id").count().collect()} == {d: n for d, n in want.items() if n}
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_are_mixed_too(spark):
+    rows = [(1, "a b c", "s"), (None, "d e", "s"), (None, "d e", "s"), (None, "f", "s"), (2, "g h", "s")]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(map(str, mixed.collect())) == sorted(f"Row(doc_id={d}, text={t!r}, source={s!r}, copy=1)" for d, t, s in rows)
