@@ -110,3 +110,10 @@ def windows(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     return first[text] + place, text
+
+
+def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings data[starts[i]:ends[i]], whose bytes are valid UTF-8 each."""
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    flat = data[np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(flat)).cast(pa.string())
