@@ -36,10 +36,10 @@ BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 INSIDE = ~BREAKS & ~np.isin(np.arange(256), [*b" \t"])
 
 #: Why a phrase is counted: it starts with a phrase that grows, ends with one whose left
-#: neighbours are wanted, or is wanted itself. Each has its own bits in a Filter.
-GROW, PRECEDE, COUNT = (np.uint64(xxh64_intdigest(role)) for role in ("grow", "precede", "count"))
-#: Positions of a filter, as a power of two: 16 MB at any size of the corpus.
-FILTER_BITS = 27
+#: neighbours are wanted, or is wanted itself. Only frequent words form phrases at all.
+ROLES = {"grow": 1, "precede": 2, "count": 4, "frequent": 8}
+#: Cells of a filter, as a power of two: 32 MB at any size of the corpus.
+FILTER_BITS = 25
 
 
 class Words:
@@ -47,59 +47,60 @@ class Words:
 
     def __init__(self, langs: pa.Array, texts: pa.Array) -> None:
         data, offsets = T.text_bytes(texts)
-        data = T.LOWER[data]
-        starts, ends, first = T.word_spans(data, offsets, INSIDE)
-        self.codes = T.word_hashes(data, starts, ends)
+        self.data = T.LOWER[data]
+        self.starts, self.ends, first = T.word_spans(self.data, offsets, INSIDE)
+        self.codes = T.word_hashes(self.data, self.starts, self.ends)
         self.text = np.repeat(np.arange(len(first) - 1), np.diff(first))
         distinct = pc.fill_null(langs, UNLABELLED).dictionary_encode()
         self.langs, self.lang = distinct.dictionary, distinct.indices.to_numpy()[self.text]
         self.salt = np.array([xxh64_intdigest(x) for x in self.langs.to_pylist()] or [0], np.uint64)[self.lang]
-        breaks = np.cumsum(BREAKS[data])[starts] if len(starts) else starts
-        edges = np.flatnonzero((np.diff(breaks) > 0) | (np.diff(self.text) > 0)) + 1
-        edges = np.concatenate([[0], edges, [len(starts)]])
-        self.piece_end = np.repeat(edges[1:], np.diff(edges))
-        # The words again, each followed by one space.
-        sizes = ends - starts
-        self.begin = np.concatenate([[0], np.cumsum(sizes + 1)])
-        self.spaced = np.full(self.begin[-1], 0x20, np.uint8)
-        place = np.arange(sizes.sum())
-        self.spaced[place + np.repeat(np.arange(len(sizes)), sizes)] = data[place + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)]
+        #: Where the run of words ends that each word can form phrases with.
+        self.reach = self._next(np.concatenate([first[1:], np.searchsorted(self.starts, np.flatnonzero(BREAKS[data]))]))
+
+    def _next(self, stops: np.ndarray) -> np.ndarray:
+        """The first of ``stops`` after each word."""
+        stop = np.zeros(len(self.codes) + 1, bool)
+        stop[stops] = True
+        places = np.flatnonzero(stop[1:]) + 1
+        return np.repeat(places, np.diff(np.concatenate([[0], places])))
+
+    def only(self, frequent: np.ndarray) -> None:
+        """Let no phrase hold other words than ``frequent`` ones."""
+        rare = np.flatnonzero(~frequent)
+        self.reach = np.where(frequent, np.minimum(self.reach, self._next(np.append(rare, len(self.codes)))), 0)
 
     def phrases(self, size: int) -> np.ndarray:
-        """First words of all phrases of ``size`` words within a piece."""
-        return np.flatnonzero(np.arange(len(self.codes)) + size <= self.piece_end)
+        """First words of all phrases of ``size`` words."""
+        return np.flatnonzero(np.arange(size, len(self.codes) + size) <= self.reach)
 
     def keys(self, at: np.ndarray, size: int) -> np.ndarray:
         return T.span_hashes(self.codes, at, at + size) ^ self.salt[at]
 
     def strings(self, at: np.ndarray, size: int) -> pa.Array:
-        return T.take_spans(self.spaced, self.begin[at], self.begin[at + size] - 1)
-
-
-def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = T.mix(keys) >> np.uint64(64 - FILTER_BITS)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        """The phrases, their words joined by single spaces."""
+        found = T.take_spans(self.data, self.starts[at], self.ends[at + size - 1])
+        between = [(self.starts[at + k], self.ends[at + k - 1]) for k in range(1, size)]
+        other = pa.array(np.any([(lo - hi > 1) | (self.data[hi] != 0x20) for lo, hi in between] or [np.zeros(len(at), bool)], axis=0))
+        return pc.replace_with_mask(found, other, pc.replace_substring_regex(found.filter(other), "[ \t]+", " "))
 
 
 def phrase_filter(wanted: DataFrame) -> np.ndarray:
-    """Bits that are set for every row of ``wanted`` (role, lang, phrase): a Bloom filter of fixed
-    size. The more it holds, the more phrases are counted in vain, but never too few."""
-    roles = {"grow": GROW, "precede": PRECEDE, "count": COUNT}
-
+    """The ROLES of every row of ``wanted`` (role, lang, phrase), in cells by hash: a Bloom filter of
+    fixed size. The more it holds, the more phrases are counted in vain, but never too few."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 words = Words(batch.column("lang"), batch.column("phrase"))
-                at = np.searchsorted(words.text, np.arange(batch.num_rows))
-                ends = np.append(at[1:], len(words.codes))
-                keys = T.span_hashes(words.codes, at, ends) ^ words.salt[at]
-                place = T.mix(keys ^ np.array([roles[r] for r in batch.column("role").to_pylist()])) >> np.uint64(64 - FILTER_BITS)
-                yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (place & np.uint64(63))).view(np.int64))], ["slot", "bits"])
+                at = np.searchsorted(words.text, np.arange(batch.num_rows + 1))
+                cell = (T.span_hashes(words.codes, at[:-1], at[1:]) ^ words.salt[at[:-1]]) >> np.uint64(64 - FILTER_BITS)
+                roles = np.array([ROLES[r] for r in batch.column("role").to_pylist()], np.uint64)
+                packed = roles << (cell % np.uint64(8) * np.uint64(8))
+                yield pa.RecordBatch.from_arrays([pa.array((cell // np.uint64(8)).astype(np.int64)), pa.array(packed.view(np.int64))], ["slot", "cells"])
 
-    slots = wanted.select("role", "lang", "phrase").mapInArrow(scan, "slot long, bits long").groupBy("slot").agg(F.expr("bit_or(bits)").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy().view(np.uint64)
-    return bits
+    slots = wanted.select("role", "lang", "phrase").mapInArrow(scan, "slot long, cells long").groupBy("slot").agg(F.expr("bit_or(cells)").alias("cells")).toArrow()
+    cells = np.zeros(1 << (FILTER_BITS - 3), "<i8")
+    cells[slots.column("slot").to_numpy()] = slots.column("cells").to_numpy()
+    return cells.view(np.uint8)
 
 
 def count_phrases(docs: DataFrame, wanted: np.ndarray | None = None, least: int = LEAST) -> DataFrame:
@@ -123,17 +124,18 @@ def count_phrases(docs: DataFrame, wanted: np.ndarray | None = None, least: int
                 n = np.bincount(words.lang, minlength=len(words.langs))
                 yield pa.RecordBatch.from_arrays([words.langs, pa.nulls(len(n), pa.string()), pa.array(np.zeros(len(n), np.int32)), pa.array(n, pa.int64())], ["lang", "phrase", "size", "n"])
                 continue
-            part = words.phrases(1)
-            keys = words.keys(part, 1)
+            roles = lambda at, size: bits[words.keys(at, size) >> np.uint64(64 - FILTER_BITS)]
+            # Roles of the phrases of the last size that start at each word.
+            last = roles(words.phrases(1), 1)
+            words.only(last & ROLES["frequent"] > 0)
             for size in range(2, LONGEST + 1):
                 at = words.phrases(size)
-                whole = words.keys(at, size)
-                # Both parts of a phrase lie within its piece, so they are among the shorter phrases.
-                head, tail = np.searchsorted(part, at), np.searchsorted(part, at + 1)
-                asked = _has(bits, keys[head] ^ GROW) | _has(bits, keys[tail] ^ PRECEDE) | _has(bits, whole ^ COUNT)
+                own = roles(at, size)
+                asked = (last[at] & ROLES["grow"]) | (last[at + 1] & ROLES["precede"]) | (own & ROLES["count"]) > 0
                 if asked.any():
                     yield rows(words, at[asked], size)
-                part, keys = at, whole
+                last = np.zeros_like(last)
+                last[at] = own
 
     found = docs.select("lang", "text").mapInArrow(scan, "lang string, phrase string, size int, n long")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
@@ -202,8 +204,9 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, lang_col:
             f"coalesce({STANDS_ALONE} and best.score >= last, false) as listed").withColumn("precede", F.expr(f"listed and not preceded and size < {LONGEST}")))
         asked = [judged.where(role).select(F.lit(role).alias("role"), "lang", "phrase") for role in ("grow", "precede")]
         asked.append(judged.where("listed").select(F.lit("count").alias("role"), "lang", F.explode("unknown").alias("phrase")))
+        asked.append(judged.where("size = 1").select(F.lit("frequent").alias("role"), "lang", "phrase"))
         wanted = phrase_filter(reduce(DataFrame.union, asked))
-        if not wanted.any():
+        if not (wanted & ~np.uint8(ROLES["frequent"])).any():
             if floors or floor:
                 floors = []
                 continue
