@@ -38,8 +38,9 @@ INSIDE = ~BREAKS & ~np.isin(np.arange(256), [*b" \t"])
 #: Why a phrase is counted: it starts with a phrase that grows, ends with one whose left
 #: neighbours are wanted, or is wanted itself. Only frequent words form phrases at all.
 ROLES = {"grow": 1, "precede": 2, "count": 4, "frequent": 8}
-#: Cells of a filter, as a power of two: 32 MB at any size of the corpus.
-FILTER_BITS = 25
+#: Most cells of a filter, as a power of two: 32 MB at any size of the corpus. Smaller ones have
+#: SPARE cells for each phrase.
+FILTER_BITS, SPARE = 25, 32
 
 
 class Words:
@@ -86,19 +87,21 @@ class Words:
 
 def phrase_filter(wanted: DataFrame) -> np.ndarray:
     """The ROLES of every row of ``wanted`` (role, lang, phrase), in cells by hash: a Bloom filter of
-    fixed size. The more it holds, the more phrases are counted in vain, but never too few."""
+    bounded size. The more it holds, the more phrases are counted in vain, but never too few."""
+    n_bits = min(FILTER_BITS, max(3, (SPARE * wanted.count()).bit_length()))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 words = Words(batch.column("lang"), batch.column("phrase"))
                 at = np.searchsorted(words.text, np.arange(batch.num_rows + 1))
-                cell = (T.span_hashes(words.codes, at[:-1], at[1:]) ^ words.salt[at[:-1]]) >> np.uint64(64 - FILTER_BITS)
+                cell = (T.span_hashes(words.codes, at[:-1], at[1:]) ^ words.salt[at[:-1]]) >> np.uint64(64 - n_bits)
                 roles = np.array([ROLES[r] for r in batch.column("role").to_pylist()], np.uint64)
                 packed = roles << (cell % np.uint64(8) * np.uint64(8))
                 yield pa.RecordBatch.from_arrays([pa.array((cell // np.uint64(8)).astype(np.int64)), pa.array(packed.view(np.int64))], ["slot", "cells"])
 
     slots = wanted.select("role", "lang", "phrase").mapInArrow(scan, "slot long, cells long").groupBy("slot").agg(F.expr("bit_or(cells)").alias("cells")).toArrow()
-    cells = np.zeros(1 << (FILTER_BITS - 3), "<i8")
+    cells = np.zeros(1 << (n_bits - 3), "<i8")
     cells[slots.column("slot").to_numpy()] = slots.column("cells").to_numpy()
     return cells.view(np.uint8)
 
@@ -124,7 +127,7 @@ def count_phrases(docs: DataFrame, wanted: np.ndarray | None = None, least: int
                 n = np.bincount(words.lang, minlength=len(words.langs))
                 yield pa.RecordBatch.from_arrays([words.langs, pa.nulls(len(n), pa.string()), pa.array(np.zeros(len(n), np.int32)), pa.array(n, pa.int64())], ["lang", "phrase", "size", "n"])
                 continue
-            roles = lambda at, size: bits[words.keys(at, size) >> np.uint64(64 - FILTER_BITS)]
+            roles = lambda at, size: bits[words.keys(at, size) >> np.uint64(65 - len(bits).bit_length())]
             # Roles of the phrases of the last size that start at each word.
             last = roles(words.phrases(1), 1)
             words.only(last & ROLES["frequent"] > 0)
