@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ordered import ORD
-from ..operators.unpivot import VALUE, column_statistics, doubles
+from ..operators.ranks import quantiles
+from ..operators.unpivot import POSITION, VALUE, column_statistics, column_values, doubles
 
 TS = "valueDateTimeOffset"
 TARGET = "premium"
 #: Values that differ by less than this share of the largest differ by round-off only, as rolling
 #: statistics of a regular pattern do. Scaled by such a spread, the next other value would explode.
 ROUND_OFF = 1e-12
+#: Rows up to which one task may hold all values of a feature to find their median. Beyond it, the
+#: values are ranked over many tasks, which takes some more jobs and gives the same.
+GROUPED_ROWS = 500_000
 
 
 def feature_columns(df: DataFrame, exclude: tuple[str, ...] = (TS, TARGET, ORD)) -> list[str]:
@@ -30,8 +34,13 @@ def feature_columns(df: DataFrame, exclude: tuple[str, ...] = (TS, TARGET, ORD))
 
 def median_table(train: DataFrame, features: list[str]) -> DataFrame:
     """feature, median (exact; mean of the two middle values for an even count)."""
-    return column_statistics(train, features, F.median(VALUE).alias("median")) \
-        .select(F.col("column_name").alias("feature"), "median")
+    if train.limit(GROUPED_ROWS + 1).count() <= GROUPED_ROWS:
+        found = column_statistics(train, features, F.median(VALUE).alias("median"))
+    else:
+        names = train.sparkSession.createDataFrame(list(enumerate(features)), f"{POSITION} int, column_name string")
+        ranked = quantiles(column_values(train, features), [POSITION], VALUE, [0.5])
+        found = names.join(ranked.select(POSITION, F.col("quantiles")[0].alias("median")), POSITION, "left")
+    return found.select(F.col("column_name").alias("feature"), "median")
 
 
 def scaler_table(train: DataFrame, features: list[str]) -> DataFrame:
@@ -65,18 +74,19 @@ def fit_preprocessing(train: DataFrame, features: list[str]) -> Preprocessing:
     lowest, highest = F.min(VALUE), F.max(VALUE)
     same = highest - lowest <= ROUND_OFF * F.greatest(F.abs(lowest), F.abs(highest))
     stats = column_statistics(
-        train, features, F.median(VALUE).alias("median"), F.avg(VALUE).alias("mean"), F.var_pop(VALUE).alias("var"),
+        train, features, F.avg(VALUE).alias("mean"), F.var_pop(VALUE).alias("var"),
         F.count(VALUE).alias("n"), F.count(F.lit(1)).alias("rows"), same.alias("same")).collect()
+    medians = dict(map(tuple, median_table(train, features).collect()))
     prep = Preprocessing(features, {}, {}, {}, frozenset(r["column_name"] for r in stats if r["same"] is not False))
     for r in stats:
         name = r["column_name"]
-        prep.medians[name] = r["median"]
+        prep.medians[name] = medians[name]
         if not r["n"]:
             prep.means[name], prep.scales[name] = None, 1.0
             continue
         # The values and the filled gaps are two groups, the second without spread.
         known = r["n"] / r["rows"]
-        gap = r["median"] - r["mean"]
+        gap = medians[name] - r["mean"]
         prep.means[name] = r["mean"] + (1 - known) * gap
         spread = math.sqrt(known * r["var"] + known * (1 - known) * gap * gap)
         prep.scales[name] = 1.0 if name in prep.constant or spread == 0 else spread

@@ -142,3 +142,12 @@ def test_tree_trials_score_the_trees_that_a_fit_would_keep(table):
     after = fitted.predict(df.where("ord >= 190 and ord < 240")).toPandas()
     assert fitted.params["rounds"] > 20
     assert got == pytest.approx((after["premium"] - after["y_pred"]).abs().mean(), rel=1e-6)
+
+
+def test_medians_ranked_over_many_tasks_are_the_same(table, monkeypatch):
+    df, feats = table
+    df = df.selectExpr("*", "cast(null as double) as nothing")
+    names = [*feats, "nothing"]
+    grouped = {tuple(r) for r in median_table(df, names).collect()}
+    monkeypatch.setattr("gridcast.modeling.prep.GROUPED_ROWS", 10)
+    assert {tuple(r) for r in median_table(df, names).collect()} == grouped and ("nothing", None) in grouped
