@@ -9,7 +9,7 @@ the most variable features, found by one aggregation over all candidate columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -50,6 +50,11 @@ class FeatureSpec:
     def window_set(self, col: str) -> list[int]:
         return list(self.shifted_windows if col in self.pre_shifted else self.windows)
 
+    def within(self, n: int) -> FeatureSpec:
+        """The same without windows longer than ``n`` rows, which no row of such a table can fill."""
+        fits = lambda windows: tuple(w for w in windows if w <= n)
+        return replace(self, windows=fits(self.windows), shifted_windows=fits(self.shifted_windows))
+
 
 DEFAULT_SPEC = FeatureSpec()
 ROLLING_STATS = ("mean", "std", "min", "max")
@@ -84,6 +89,10 @@ def lag_columns(w: WindowSpec, cols: list[str], spec: FeatureSpec, schema: T.Str
             for c in cols for k in spec.lag_set(c)]
 
 
+def target_lag_columns(w: WindowSpec, lags: tuple[int, ...]) -> list[Column]:
+    return [F.lag(TARGET, k).over(w).alias(f"{TARGET}_lag_{k}") for k in lags]
+
+
 def lag_names(cols: list[str], spec: FeatureSpec) -> list[str]:
     return [f"{c}_lag_{k}" for c in cols for k in spec.lag_set(c)]
 
@@ -139,7 +148,7 @@ def temporal_features(grid: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
 
     def build(w):
         out = []
-        out += [F.lag(TARGET, k).over(w).alias(f"{TARGET}_lag_{k}") for k in target_lags]
+        out += target_lag_columns(w, target_lags)
         if lags:
             out += lag_columns(w, regs, spec, schema)
         if rolling:
@@ -233,15 +242,19 @@ def fill_gaps(grid: DataFrame) -> DataFrame:
     return fill_all_forward(grid, numeric_regressors(grid.schema))
 
 
-def training_matrix(dataset: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def training_matrix(dataset: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, target_lags: tuple[int, ...] = ()) -> DataFrame:
     """Training feature table: lags, rolling statistics and Fourier terms on the regular
     grid, then outlier removal, calendar attributes, interactions of the most variable
     features, and finally rows with any missing value dropped.
 
     Gaps of the regressors are filled first, so that a feed that covers only part of the
-    periods keeps its features and costs no rows but those before its first value. Keeps ``ord``, renumbered 0..n-1 over the kept rows, for splits.
+    periods keeps its features and costs no rows but those before its first value. Windows longer
+    than the whole history are left out. Keeps ``ord``, renumbered 0..n-1 over the kept rows, for splits.
+
+    ``target_lags`` adds earlier values of the target. They cost no rows where they are missing.
     """
     grid = cut_lineage(fill_gaps(regularized(dataset, spec)))
+    spec = spec.within(grid.count())
     t0 = min_micros(grid)
     feats = cut_lineage(with_fourier(temporal_features(grid, spec), t0, spec))
     feats = outlier_filter(feats, TARGET, spec.outlier_threshold)
@@ -250,6 +263,9 @@ def training_matrix(dataset: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Dat
     pairs = interaction_pairs(names, spec.max_interactions)
     feats = feats.select("*", *interaction_columns(pairs, feats.schema))
     complete = drop_incomplete(feats)
+    if target_lags:
+        lagged = ordered_select(grid.select(ORD, TARGET), lambda w: target_lag_columns(w, target_lags), lookback=max(target_lags))
+        complete = complete.join(lagged.drop(TARGET), ORD, "left")
     return cut_lineage(add_ordinal(complete.withColumnRenamed(ORD, "grid_ord"), TS).drop("grid_ord"))
 
 

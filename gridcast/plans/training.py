@@ -9,7 +9,7 @@ save the bundle, metrics and test forecast tables.
 Forecast: load the bundle and history, lay out future times from the history's modal
 step, carry the last regressor values forward, build the same features with one batch
 plan (no step depends on an earlier prediction because the models use no target lags),
-score, and add intervals.
+score, and add intervals. Models with lags of the target forecast step by step instead.
 """
 
 from __future__ import annotations
@@ -26,19 +26,24 @@ from pyspark.sql import types as T
 from ..functions.calendar import calendar_columns
 from ..functions.fourier import fourier_columns
 from ..modeling import models as M
-from ..modeling.bundle import load_bundle, save_bundle
+from ..modeling.bundle import load_bundle, load_residuals, save_bundle
 from ..modeling.prep import feature_columns, fit_preprocessing, median_table, scaler_table
+from ..modeling.recursive import predictor, recursive_steps
 from ..modeling.search import TRIALS, search
 from ..modeling.splits import (date_bounds, date_sides, expanding_folds, holdout_bounds, holdout_sides,
                                walk_forward_steps)
-from ..operators.ordered import ORD
+from ..operators.ordered import ORD, add_ordinal
+from ..operators.ranks import quantiles
 from ..session import cut_lineage, output_folder, prepare, save_table, scratch_path
+from ..sources.history import read_history, write_text
 from .dataset import TARGET, TS, load_dataset
 from .evaluation import CONFIDENCE, LOWER_Q, UPPER_Q, listing_rank
-from .features import (DEFAULT_SPEC, FeatureSpec, elapsed_hours, fill_gaps, min_micros, modal_time_step, regularized,
-                       temporal_features, training_matrix)
+from .features import (DEFAULT_SPEC, TARGET_LAGS, FeatureSpec, elapsed_hours, fill_gaps, future_grid, min_micros,
+                       modal_time_step, regularized, temporal_features, training_matrix)
 
 ORDER = ["ridge", "lasso", "gbt", "ensemble"]
+#: Forward steps of a walk-forward evaluation.
+WALK_STEPS = 5
 
 
 # ------------------------------------------------------------------ shared preparation
@@ -67,11 +72,12 @@ def _best(metrics: list[tuple[str, float, float]]) -> str:
     return min(metrics, key=lambda m: (m[1], ORDER.index(m[0])))[0]
 
 
+def _residuals(scored: DataFrame, model: str) -> DataFrame:
+    return scored.select((F.col(TARGET) - F.col(model)).alias("residual")).where("residual is not null")
+
+
 def residual_percentiles(scored: DataFrame, model: str) -> tuple[float, float]:
-    r = scored.where(F.col(TARGET).isNotNull() & F.col(model).isNotNull()) \
-        .select((F.col(TARGET) - F.col(model)).alias("r"))
-    row = r.agg(F.percentile("r", F.array(F.lit(LOWER_Q), F.lit(UPPER_Q))).alias("p")).first()
-    return row["p"][0], row["p"][1]
+    return tuple(quantiles(_residuals(scored, model), [], "residual", [LOWER_Q, UPPER_Q]).first()["quantiles"])
 
 
 def importance_rows(fitted: dict[str, M.Fitted], best: str, top: int = 10) -> list[tuple[int, str, float]]:
@@ -82,12 +88,19 @@ def importance_rows(fitted: dict[str, M.Fitted], best: str, top: int = 10) -> li
 
 # ------------------------------------------------------------------------ training job
 
-def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_dir: str | None = None,
-                 spec: FeatureSpec = DEFAULT_SPEC, train_end: str | None = None,
-                 test_start: str | None = None, trials: dict | None = None, parallelism: int = 8) -> dict:
-    """The whole training job. Returns metrics (model, mae, rmse, is_best), the test
-    forecast table, residual percentiles, importance, search results and the bundle path."""
-    matrix, features = feature_matrix(spark, data_dir, spec)
+def train_models(dataset: DataFrame, bundle_path: str, output_dir: str | None = None,
+                 spec: FeatureSpec = DEFAULT_SPEC, train_end: str | None = None, test_start: str | None = None,
+                 trials: dict | None = None, parallelism: int = 8, walk_steps: int = 0) -> dict:
+    """Train on ``dataset``: features, split, search, fit, score, refit and bundle.
+
+    Returns metrics (model, mae, rmse, is_best), the test forecast table, residual percentiles,
+    importance, search results and the bundle path. With ``walk_steps``, every tuned model is also
+    refitted over so many forward steps, and metrics has walk_mae_mean and walk_mae_std.
+    ``output_dir`` gets all of these tables; what it holds already is never replaced.
+    """
+    spark = dataset.sparkSession
+    matrix = training_matrix(dataset, spec)
+    features = feature_columns(matrix)
     train, test = split_rows(matrix, spec.max_lag, train_end, test_start)
     trials = {**TRIALS, **(trials or {})}
     preps: dict = {}
@@ -105,15 +118,18 @@ def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_di
     members = list(M.MEMBERS) if best == M.ENSEMBLE else [best]
     all_prep = fit_preprocessing(matrix.where(F.col(TARGET).isNotNull()), features)
     refit = {k: M.fit_member(k, matrix, features, fitted[k].params, all_prep) for k in members}
-    grid_t0 = min_micros(regularized(load_dataset(spark, data_dir), spec))
     save_bundle(spark, bundle_path, refit, {
         "best": best, "features": features, "p_lower": p_lower, "p_upper": p_upper,
-        "confidence": CONFIDENCE, "t0_us": grid_t0, "step_seconds": spec.step_seconds,
+        "confidence": CONFIDENCE, "t0_us": min_micros(dataset), "step_seconds": spec.step_seconds,
         "max_lag": spec.max_lag,
-    })
+    }, _residuals(scored, best))
 
     metrics_df = spark.createDataFrame([(m, mae, rmse, m == best) for m, mae, rmse in metrics],
                                        "model string, mae double, rmse double, is_best boolean")
+    if walk_steps:
+        walked = walk_forward(matrix, features, walk_steps, {k: f.params for k, f in fitted.items()})
+        walked_df = spark.createDataFrame([w[:3] for w in walked], "model string, walk_mae_mean double, walk_mae_std double")
+        metrics_df = metrics_df.join(walked_df, "model").select("model", "mae", "rmse", "walk_mae_mean", "walk_mae_std", "is_best")
     forecast_df = scored.select(F.col(TS).alias("timestamp"), F.col(TARGET).alias("y_true"),
                                 F.col(best).alias("y_pred"))
     importance_df = spark.createDataFrame(importance, "rank int, feature string, importance double")
@@ -133,6 +149,11 @@ def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_di
             "search": search_df, "percentiles": percentiles_df, "bundle": bundle_path, "best": best}
 
 
+def run_training(spark: SparkSession, data_dir: str, bundle_path: str, output_dir: str | None = None, **options) -> dict:
+    """The whole training job from the landed tables; ``options`` and results as in ``train_models``."""
+    return train_models(load_dataset(spark, data_dir), bundle_path, output_dir, **options)
+
+
 # ------------------------------------------------------------------------ forecast job
 
 def _interaction_parts(name: str, available: set[str]) -> tuple[str, str] | None:
@@ -145,52 +166,110 @@ def _interaction_parts(name: str, available: set[str]) -> tuple[str, str] | None
     return None
 
 
-def run_forecast(spark: SparkSession, data_dir: str, bundle_path: str, n_steps: int = 24,
-                 output_path: str | None = None, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Forecast ``n_steps`` future times with the bundle's best model (member mean for
-    the ensemble) and 95% intervals from the stored residual percentiles."""
-    prepare(spark)
-    meta, fitted = load_bundle(spark, bundle_path)
-    history = load_dataset(spark, data_dir)
-    grid = cut_lineage(fill_gaps(regularized(history, spec)))
+def future_features(history: DataFrame, rows: DataFrame, meta: dict, n_steps: int, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """The features that a bundle's ``meta`` names for ``n_steps`` times after ``history``.
+
+    ``rows`` is the history as lags count it, with ``ord`` and without gaps in its regressors. The
+    last one's regressors are carried forward. Lags of the target are left to the caller.
+    """
     step = modal_time_step(history).first()
-    freq_us = (step["freq_seconds"] if step else 3600) * 1_000_000
-    last = grid.agg(F.max(ORD).alias("o"), F.max(F.unix_micros(TS)).alias("t")).first()
+    last_us = history.agg(F.max(F.unix_micros(TS)).alias("t")).first()["t"]
+    times = future_grid(history.sparkSession, last_us, step["freq_seconds"] if step else 3600, n_steps)
+    last = rows.agg(F.max(ORD).alias("o")).first()["o"]
     lookback = max(spec.shifted_windows + spec.windows + spec.lags + spec.shifted_lags)
-    tail = grid.where(F.col(ORD) > last["o"] - lookback - 1)
-    # Regressors of the last history row are carried forward: one row of scalars.
-    carried_df = grid.where(F.col(ORD) == last["o"]).drop(TS, ORD, TARGET)
-    carried = carried_df.first()
-    types = {f.name: f.dataType for f in carried_df.schema.fields}
-    future = spark.range(1, n_steps + 1).select(
-        F.timestamp_micros(F.lit(last["t"] + 3_600_000_000) + (F.col("id") - 1) * F.lit(freq_us)).alias(TS),
-        (F.lit(last["o"]) + F.col("id")).cast("long").alias(ORD), F.lit(None).cast("double").alias(TARGET),
-        *[F.lit(carried[c]).cast(types[c]).alias(c) for c in carried_df.columns])
-    combined = tail.unionByName(future.select(*tail.columns))
+    # One row of scalars, joined to a handful of future times.
+    carried = rows.where(F.col(ORD) == last).drop(TS, ORD, TARGET)
+    future = times.select(TS, (F.lit(last) + F.col("step")).alias(ORD), F.lit(None).cast("double").alias(TARGET)).crossJoin(F.broadcast(carried))
+    combined = cut_lineage(rows.where(F.col(ORD) > last - lookback - 1).unionByName(future))
     feats = temporal_features(combined, spec)
     feats = feats.select("*", *fourier_columns(elapsed_hours(TS, meta["t0_us"]), list(spec.fourier_periods),
                                                spec.harmonics), *calendar_columns(TS))
-    feats = feats.where(F.col(ORD) > last["o"])
+    feats = feats.where(F.col(ORD) > last)
     available = set(feats.columns)
     extra = []
     for name in meta["features"]:
-        if name in available:
+        if name in available or name in target_lag_features():
             continue
         parts = _interaction_parts(name, available)
         extra.append((F.col(parts[0]) * F.col(parts[1])).cast("double").alias(name) if parts
                      else F.lit(0.0).alias(name))
-    feats = feats.select("*", *extra)
-    scored = M.predict_members(fitted, feats, [TS, ORD])
-    best = meta["best"]
-    y = F.col(M.ENSEMBLE) if best == M.ENSEMBLE else F.col(best)
+    return feats.select("*", *extra)
+
+
+def forecast_steps(history: DataFrame, meta: dict, fitted: dict[str, M.Fitted], n_steps: int, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """valueDateTimeOffset and y_pred of the bundle's best model (member mean for the ensemble)
+    for ``n_steps`` times after ``history``."""
+    grid = cut_lineage(fill_gaps(regularized(history, spec)))
+    scored = M.predict_members(fitted, future_features(history, grid, meta, n_steps, spec), [TS])
+    return scored.select(TS, F.col(meta["best"]).alias("y_pred"))
+
+
+def run_forecast(spark: SparkSession, data_dir: str, bundle_path: str, n_steps: int = 24,
+                 output_path: str | None = None, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Forecast ``n_steps`` future times with the bundle's best model and 95% intervals from the
+    stored residual percentiles."""
+    prepare(spark)
+    meta, fitted = load_bundle(spark, bundle_path)
+    y = F.col("y_pred")
     lo, hi = min(meta["p_lower"], 0.0), max(meta["p_upper"], 0.0)
-    out = scored.select(TS, y.alias("y_pred"), (y + F.lit(lo)).alias("y_lower"), (y + F.lit(hi)).alias("y_upper"),
-                        F.lit(meta["confidence"]).alias("confidence_level")).orderBy(TS)
+    out = forecast_steps(load_dataset(spark, data_dir), meta, fitted, n_steps, spec).select(
+        TS, y, (y + F.lit(lo)).alias("y_lower"), (y + F.lit(hi)).alias("y_upper"), F.lit(meta["confidence"]).alias("confidence_level")).orderBy(TS)
     if output_path:
         return save_table(out, output_path, TS)
     return out
 
 
+def forecast_with_levels(history: DataFrame, bundle_path: str, n_steps: int = 96, levels: tuple[float, ...] = (0.5, 0.8, 0.95),
+                         spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """valueDateTimeOffset, confidence_level, y_pred, y_lower and y_upper: the forecast of the
+    bundle's best model after ``history``, with an interval for each level from the residuals that
+    the bundle holds. Nothing is fitted."""
+    spark = history.sparkSession
+    meta, fitted = load_bundle(spark, bundle_path)
+    ends = [share for c in levels for share in ((1 - c) / 2, (1 + c) / 2)]
+    p = quantiles(load_residuals(spark, bundle_path), [], "residual", ends).first()["quantiles"]
+    widths = F.array(*[F.struct(F.lit(float(c)).alias("confidence_level"), F.lit(p[2 * i]).alias("lo"), F.lit(p[2 * i + 1]).alias("hi")) for i, c in enumerate(levels)])
+    steps = cut_lineage(forecast_steps(history, meta, fitted, n_steps, spec))
+    return steps.select("*", F.inline(widths)).select(TS, "confidence_level", "y_pred", (F.col("y_pred") + F.col("lo")).alias("y_lower"),
+                                                      (F.col("y_pred") + F.col("hi")).alias("y_upper"))
+
+
+# --------------------------------------------------------- forecasts from own forecasts
+
+def target_lag_features(lags: tuple[int, ...] = TARGET_LAGS) -> dict[str, int]:
+    """Name and number of rows back of every lag of the target."""
+    return {f"{TARGET}_lag_{k}": k for k in lags}
+
+
+def fit_recursive(dataset: DataFrame, bundle_path: str, spec: FeatureSpec = DEFAULT_SPEC, params: dict | None = None) -> None:
+    """Fit all members on every feature row of ``dataset``, with lags of the target among the
+    features, and save them as a bundle."""
+    matrix = training_matrix(dataset, spec, TARGET_LAGS)
+    features = feature_columns(matrix)
+    prep = fit_preprocessing(matrix.where(F.col(TARGET).isNotNull()), features)
+    fitted = {k: M.fit_member(k, matrix, features, (params or {}).get(k), prep) for k in M.MEMBERS}
+    save_bundle(dataset.sparkSession, bundle_path, fitted, {"best": M.ENSEMBLE, "features": features, "t0_us": min_micros(dataset)})
+
+
+def recursive_forecast(history: DataFrame, bundle_path: str, n_steps: int = 96, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """step, valueDateTimeOffset and y_pred: each forecast counts as the target of its time for the
+    steps after it.
+
+    Lags count the rows of ``history``, which future times follow one by one, so going on from a
+    history that ends with earlier forecasts gives the same as forecasting further at once.
+    """
+    spark = history.sparkSession
+    meta, fitted = load_bundle(spark, bundle_path)
+    rows = cut_lineage(fill_gaps(add_ordinal(history, TS)))
+    lags = {name: k for name, k in target_lag_features().items() if name in meta["features"]}
+    future = cut_lineage(future_features(history, rows, meta, n_steps, spec).withColumn("series", F.lit(0)))
+    last = rows.agg(F.max(ORD).alias("o")).first()["o"]
+    tail = rows.where(F.col(ORD) > last - max(lags.values(), default=0)).withColumn("series", F.lit(0))
+    models = [predictor(spark, f, meta["features"], f"{bundle_path.rstrip('/')}/models/{name}") for name, f in fitted.items()]
+    found = recursive_steps(future, tail, ["series"], ORD, TARGET, lags, meta["features"], models)
+    return found.join(F.broadcast(future.select(ORD, TS)), ORD).select((F.col(ORD) - last).cast("int").alias("step"), TS, "y_pred")
+
+
 # ------------------------------------------------------------- (spark, data_dir) forms
 
 def _bundle_dir(spark: SparkSession) -> str:
@@ -288,7 +367,7 @@ def load_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, trial int, params string, mean_fold_mae double")
 
 
-def walk_forward(matrix: DataFrame, features: list[str], steps: int = 5, params: dict | None = None
+def walk_forward(matrix: DataFrame, features: list[str], steps: int = WALK_STEPS, params: dict | None = None
                  ) -> list[tuple[str, float, float, int]]:
     """Refit every member per forward step with fixed parameters; (model, mae_mean,
     mae_std (population), steps) including the member-mean ensemble."""
@@ -348,3 +427,29 @@ def load_forecast_future(spark: SparkSession, data_dir: str, n_steps: int = 24)
     path = _bundle_dir(spark)
     run_training(spark, data_dir, path)
     return run_forecast(spark, data_dir, path, n_steps, f"{output_folder(spark, 'forecast')}/forecast")
+
+
+def _saved_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built dataset, written as text files and read back from them."""
+    path = f"{output_folder(spark, 'dataset-text')}/dataset"
+    write_text(load_dataset(spark, data_dir), path)
+    return cut_lineage(read_history(spark, path, "csv"))
+
+
+def load_train_from_saved_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains from a saved dataset and checks the tuned models by walk-forward refits."""
+    return train_models(_saved_dataset(spark, data_dir), _bundle_dir(spark), output_folder(spark, "training"), walk_steps=WALK_STEPS)["metrics"]
+
+
+def load_forecast_from_saved_dataset(spark: SparkSession, data_dir: str, n_steps: int = 96) -> DataFrame:
+    """Trains once, then forecasts from the saved dataset and bundle alone and writes the forecast."""
+    history, bundle = _saved_dataset(spark, data_dir), _bundle_dir(spark)
+    train_models(history, bundle)
+    return save_table(forecast_with_levels(history, bundle, n_steps), f"{output_folder(spark, 'forecast')}/forecast", TS, "confidence_level")
+
+
+def load_recursive_forecast(spark: SparkSession, data_dir: str, n_steps: int = 96) -> DataFrame:
+    """Fits models with lags of the premium, saves and loads them, and forecasts step by step."""
+    history, bundle = load_dataset(spark, data_dir), _bundle_dir(spark)
+    fit_recursive(history, bundle)
+    return save_table(recursive_forecast(history, bundle, n_steps), f"{output_folder(spark, 'forecast')}/forecast", "step")
