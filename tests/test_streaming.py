@@ -3,6 +3,10 @@
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from gridcast.streaming import imbalance
 from gridcast.streaming.imbalance import current_imbalance, start_current_imbalance
 
 T0 = dt.datetime(2024, 3, 1, 0, 0)
@@ -37,3 +41,36 @@ def test_stream_applies_late_revisions_and_survives_restarts(spark):
     got = {r["settlementPeriod"]: r["netImbalanceVolume"] for r in rows}
     assert got == {1: 20.0, 2: 42.0, 3: 60.0, 4: None}
     assert len(rows) == 4
+
+
+def test_a_stop_between_write_and_commit_loses_nothing(spark, tmp_path, monkeypatch):
+    landing, table, state = (f"{tmp_path}/{name}" for name in ("landing", "table", "state"))
+    run = lambda: start_current_imbalance(spark, f"{landing}/*", table, state).awaitTermination()
+    values = lambda: {r.settlementPeriod: r.netImbalanceVolume for r in current_imbalance(spark, table).collect()}
+    spark.createDataFrame([_rec(0, 1.0, 1), _rec(1, 2.0, 2)], SCHEMA).coalesce(1).write.parquet(f"{landing}/wave_0")
+    run()
+    spark.createDataFrame([_rec(1, 5.0, 3), _rec(40 * 48, 7.0, 4)], SCHEMA).coalesce(1).write.parquet(f"{landing}/wave_1")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    for when in ("before", "after"):
+        with monkeypatch.context() as patch:
+            done = imbalance.commit
+            patch.setattr(imbalance, "commit", stop if when == "before" else lambda *a: (done(*a), stop()))
+            with pytest.raises(StreamingQueryException):
+                run()
+        assert values() == ({1: 2.0, 2: 4.0} if when == "before" else {1: 2.0, 2: 10.0, 1921: 14.0})
+    run()
+    assert values() == {1: 2.0, 2: 10.0, 1921: 14.0}
+
+
+def test_a_read_has_one_row_per_period(spark, tmp_path):
+    table = str(tmp_path)
+    for batch in range(4):
+        imbalance.upsert(table, spark.createDataFrame([_rec(k, float(batch), 10 * batch + k) for k in range(3)], SCHEMA))
+    version, folders = imbalance.bucket_folders(spark, table)
+    assert (version, list(folders)) == (4, ["2024-03"])
+    assert spark.read.parquet(f"{table}/data/{folders['2024-03']}").count() == 3
+    assert {r.netImbalanceVolume for r in current_imbalance(spark, table).collect()} == {6.0}
+    assert current_imbalance(spark, f"{table}/nothing").count() == 0
