@@ -207,11 +207,12 @@ DATASET_COLUMNS = [TS, "settlementDate", "settlementPeriod", TARGET, "publishTim
 
 
 def build_dataset(spark: SparkSession, data_dir: str, start_date: str | None = None,
-                  end_date: str | None = None, sources: list[int] | None = None
+                  end_date: str | None = None, sources: list[int] | None = None, dates: DateRange | None = None
                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Dataset rows (with ``ord``), source status and derivation report."""
+    """Dataset rows (with ``ord``), source status and derivation report, from ``start_date`` to
+    ``end_date`` or for any ``dates``."""
     prepare(spark)
-    loaded, status = load_sources(spark, data_dir, sources, DateRange(start_date, end_date))
+    loaded, status = load_sources(spark, data_dir, sources, dates or DateRange(start_date, end_date))
     if not any(SOURCES[n].is_series for n in loaded):
         raise RuntimeError("no series source could be loaded")
     rows, report = derive_features(clean_series(join_sources(loaded)))

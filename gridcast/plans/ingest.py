@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeparse import parse_utc_text
@@ -54,6 +54,25 @@ class DateRange:
         return df
 
 
+class DateSet(DateRange):
+    """Any settlement dates. Their number must suit a filter, as that of days does."""
+
+    def __init__(self, dates: list[str]):
+        super().__init__(min(dates, default=None), max(dates, default=None))
+        self.dates = sorted(dates)
+
+    def on_date(self, df: DataFrame, date_col: str = "settlementDate") -> DataFrame:
+        return df.where(F.col(date_col).isin(self.dates))
+
+    def on_period_start(self, df: DataFrame, ts_col: str = "startTime") -> DataFrame:
+        return super().on_period_start(df, ts_col).where(settlement_date(ts_col).isin(self.dates))
+
+
+def settlement_date(ts_col: str) -> Column:
+    """The settlement date of a period start, which begins an hour before midnight UTC."""
+    return F.date_format(F.col(ts_col) + F.expr("interval 1 hour"), "yyyy-MM-dd")
+
+
 FULL_RANGE = DateRange()
 
 

@@ -55,14 +55,16 @@ def production_minute_totals(spark: SparkSession, raw_segments: DataFrame,
                          F.coalesce(F.col("total"), F.lit(0.0)).alias("totalProduction"))
 
 
-def production_half_hourly(spark: SparkSession, raw_segments: DataFrame,
-                           reference: DataFrame) -> DataFrame:
+def production_half_hourly(spark: SparkSession, raw_segments: DataFrame, reference: DataFrame,
+                           span: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Half-hourly mean of the minute production totals over the grid minutes in each bin.
 
+    ``span``: first and last covered minute of all segments, if ``raw_segments`` are only some.
+
     Computed without expanding minutes except where a unit's segments overlap: the bin
     sum of totals is the sum of every production piece's ramp over its minutes.
     """
-    lo, hi = grid_bounds(kept_segments(raw_segments))
+    lo, hi = span or grid_bounds(kept_segments(raw_segments))
     if lo is None:
         return spark.createDataFrame([], HALF_HOURLY_SCHEMA)
     sums = half_hour_sums(production_segments(raw_segments, reference))
@@ -77,6 +79,16 @@ def production_half_hourly(spark: SparkSession, raw_segments: DataFrame,
                          (F.coalesce(F.col("total"), F.lit(0.0)) / grid_minutes).alias("totalProduction"))
 
 
+def schedule_span(raw_segments: DataFrame) -> tuple[int | None, int | None]:
+    """First and last covered minute of all segments, from those of the first and last two
+    settlement dates alone: segments lie within a day of the date that they are filed under."""
+    ends = raw_segments.agg(F.min("settlementDate").alias("lo"), F.max("settlementDate").alias("hi")).first()
+    if ends["lo"] is None:
+        return None, None
+    near = F.expr(f"settlementDate <= date_format(date_add('{ends['lo']}', 1), 'yyyy-MM-dd') or settlementDate >= date_format(date_sub('{ends['hi']}', 1), 'yyyy-MM-dd')")
+    return grid_bounds(kept_segments(raw_segments.where(near)))
+
+
 def load_unit_minute_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return unit_minute_levels(read_table(spark, data_dir, "physical_notifications"))

@@ -29,8 +29,9 @@ class Source:
 
 
 def _production(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
-    raw = dates.on_date(ingest.read_table(spark, data_dir, "physical_notifications"))
-    return production.production_half_hourly(spark, raw, ingest.load_unit_reference(spark, data_dir))
+    raw = ingest.read_table(spark, data_dir, "physical_notifications")
+    span = production.schedule_span(raw) if isinstance(dates, ingest.DateSet) else None
+    return production.production_half_hourly(spark, dates.on_date(raw), ingest.load_unit_reference(spark, data_dir), span)
 
 
 SOURCES: dict[int, Source] = {
@@ -67,7 +68,8 @@ def load_sources(spark: SparkSession, data_dir: str, numbers: list[int] | None =
         except Exception:
             status.append((number, source.name, "failed", None))
             continue
-        if rows == 0:
+        # A source that is only silent on some chosen dates still has its columns.
+        if rows == 0 and not (isinstance(dates, ingest.DateSet) and not source.load(spark, data_dir, ingest.FULL_RANGE).isEmpty()):
             df.unpersist()
             status.append((number, source.name, "failed", None))
             continue

@@ -4,12 +4,11 @@ Landed imbalance records arrive as files, in arrival order, and may revise a per
 after its first value. The stream keeps one current record per (period start, settlement
 period), the one with the highest ``ingest_seq``.
 
-The table is kept in buckets, one for each month of period starts. A micro-batch merges its records
-into the buckets that they touch, writes these anew as a whole into a folder of its own, and
-then commits: one small file names the folder of every bucket. Readers follow the last commit, so
-they see a batch wholly or not at all, and read one row per period however many batches ran. A
-batch that stopped before its commit has changed nothing and is merged again after the restart;
-one that stopped after it finds its own records there, which are copies.
+The table is kept in buckets, one for each month of period starts (see ``sources.versioned``). A
+micro-batch merges its records into the buckets that they touch and replaces these as a whole, so
+readers see a batch wholly or not at all, and one row per period however many batches ran. A batch
+that stopped before its commit has changed nothing and is merged again after the restart; one that
+stopped after it finds its own records there, which are copies.
 
 Copies of a record (same ``ingest_seq``) are idempotent: they carry the same values. The stream has
 no state and no watermark: revisions may arrive arbitrarily late and must still win.
@@ -17,16 +16,15 @@ no state and no watermark: revisions may arrive arbitrarily late and must still
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.ingest import MWH_PER_HALF_HOUR_TO_MW
+from ..session import cut_lineage
 from ..sources.tables import no_nan
+from ..sources.versioned import read_buckets, replace_buckets
 
 KEYS = ["startTime", "settlementPeriod"]
 
@@ -41,8 +39,6 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 RECORD_SCHEMA = "startTime timestamp, settlementPeriod int, ingest_seq long, settlementDate string, netImbalanceVolume double"
-#: A commit names the folder that holds each bucket. Its own folder gives version and attempt.
-COMMIT_SCHEMA = "bucket string, folder string, version long, attempt string"
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -55,54 +51,15 @@ def current_records(records: DataFrame) -> DataFrame:
     return picked.select(*KEYS, "r.ingest_seq", "r.settlementDate", "r.netImbalanceVolume")
 
 
-def _read_if_any(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """The Parquet files below ``path``; no rows if nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def bucket_folders(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str]]:
-    """Version of the table and folder of each bucket by the last commit: one entry for every month
-    that has records. Version 0 is the empty table."""
-    commits = _read_if_any(spark, COMMIT_SCHEMA, f"{table_dir.rstrip('/')}/commits")
-    last = commits.agg(F.max(F.struct("version", "attempt")).alias("c")).first()["c"]
-    if last is None:
-        return 0, {}
-    rows = commits.where((F.col("version") == last["version"]) & (F.col("attempt") == last["attempt"])).collect()
-    return last["version"], {r["bucket"]: r["folder"] for r in rows}
-
-
-def _records(spark: SparkSession, table_dir: str, folders: dict[str, str]) -> DataFrame:
-    paths = [f"{table_dir.rstrip('/')}/data/{folder}/bucket={bucket}" for bucket, folder in folders.items()]
-    return spark.read.schema(RECORD_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], RECORD_SCHEMA)
-
-
-def commit(spark: SparkSession, table_dir: str, version: int, attempt: str, folders: dict[str, str]) -> None:
-    """Make ``folders`` the table, by one new file."""
-    spark.createDataFrame(list(folders.items()), "bucket string, folder string").coalesce(1) \
-        .write.parquet(f"{table_dir.rstrip('/')}/commits/version={version}/attempt={attempt}")
-
-
 def upsert(table_dir: str, records: DataFrame) -> None:
-    """Merge landed ``records`` into the table: per key the highest ingest_seq stays. One stream
-    at a time may write to a table."""
-    spark = records.sparkSession
-    bucket = F.date_format("startTime", "yyyy-MM")
+    """Merge landed ``records`` into the table: per key the highest ingest_seq stays."""
+    spark, month = records.sparkSession, F.date_format("startTime", "yyyy-MM")
     new = current_records(records).persist()
     try:
-        touched = [r["bucket"] for r in new.select(bucket.alias("bucket")).distinct().collect()]
-        if not touched:
-            return
-        version, before = bucket_folders(spark, table_dir)
-        kept = _records(spark, table_dir, {b: f for b, f in before.items() if b in touched})
-        merged = current_records(kept.unionByName(new)).withColumn("bucket", bucket)
-        attempt = uuid.uuid4().hex
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{table_dir.rstrip('/')}/data/{attempt}")
-        commit(spark, table_dir, version + 1, attempt, {**before, **dict.fromkeys(touched, attempt)})
+        touched = [r["month"] for r in new.select(month.alias("month")).distinct().collect()]
+        if touched:
+            kept = read_buckets(spark, table_dir, RECORD_SCHEMA, touched)
+            replace_buckets(table_dir, cut_lineage(current_records(kept.unionByName(new))), month, touched)
     finally:
         new.unpersist()
 
@@ -126,7 +83,7 @@ def start_current_imbalance(spark: SparkSession, landing_dir: str, table_dir: st
 
 def current_imbalance(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-value table in the imbalance series form (MW)."""
-    current = _records(spark, table_dir, bucket_folders(spark, table_dir)[1])
+    current = read_buckets(spark, table_dir, RECORD_SCHEMA)
     return current.select(
         F.col("startTime").alias("valueDateTimeOffset"), "settlementDate", "settlementPeriod",
         (F.col("netImbalanceVolume") * F.lit(MWH_PER_HALF_HOUR_TO_MW)).alias("netImbalanceVolume"))

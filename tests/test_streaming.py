@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridcast.sources import versioned
 from gridcast.streaming import imbalance
 from gridcast.streaming.imbalance import current_imbalance, start_current_imbalance
 
@@ -56,8 +57,8 @@ def test_a_stop_between_write_and_commit_loses_nothing(spark, tmp_path, monkeypa
 
     for when in ("before", "after"):
         with monkeypatch.context() as patch:
-            done = imbalance.commit
-            patch.setattr(imbalance, "commit", stop if when == "before" else lambda *a: (done(*a), stop()))
+            done = versioned.commit
+            patch.setattr(versioned, "commit", stop if when == "before" else lambda *a: (done(*a), stop()))
             with pytest.raises(StreamingQueryException):
                 run()
         assert values() == ({1: 2.0, 2: 4.0} if when == "before" else {1: 2.0, 2: 10.0, 1921: 14.0})
@@ -69,7 +70,7 @@ def test_a_read_has_one_row_per_period(spark, tmp_path):
     table = str(tmp_path)
     for batch in range(4):
         imbalance.upsert(table, spark.createDataFrame([_rec(k, float(batch), 10 * batch + k) for k in range(3)], SCHEMA))
-    version, folders = imbalance.bucket_folders(spark, table)
+    version, folders = versioned.bucket_folders(spark, table)
     assert (version, list(folders)) == (4, ["2024-03"])
     assert spark.read.parquet(f"{table}/data/{folders['2024-03']}").count() == 3
     assert {r.netImbalanceVolume for r in current_imbalance(spark, table).collect()} == {6.0}
