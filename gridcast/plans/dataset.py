@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.dedup import latest_by_key
+from ..operators.merge import merge_series
 from ..operators.ordered import ORD, add_ordinal, forward_fill, ordered_select
 from ..operators.quality import failed_errors, quality_profile, validate
 from ..session import cut_lineage, output_folder, prepare, save_table
-from .ingest import DateRange, save_unit_reference
+from .ingest import DateRange, save_unit_reference, settlement_date, settlement_period
 from .registry import SOURCES, load_sources
 
 TS = "valueDateTimeOffset"
@@ -94,6 +95,37 @@ def load_series_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_sources(loaded)
 
 
+def merge_sources(loaded: dict[int, DataFrame], how: str = "outer") -> DataFrame:
+    """All series sources side by side by period start and number, keeping the half-hours that any
+    source knows ('outer'), those of the imbalance ('left') or those in all of them ('inner').
+
+    The settlement calendar gives adjustments their start and production its period; adjustments
+    without a proper date and period are left out. Integer values become double.
+    """
+    keys = [TS, "settlementPeriod"]
+    series = []
+    for n in sorted(n for n in loaded if SOURCES[n].is_series):
+        rows = loaded[n]
+        if TS not in rows.columns:
+            proper = r"settlementDate rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' and try_cast(settlementDate as date) is not null and settlementPeriod between 1 and 48"
+            start = "timestampadd(minute, 30 * (settlementPeriod - 1) - 60, cast(try_cast(settlementDate as date) as timestamp))"
+            rows = rows.where(proper).withColumn(TS, F.expr(start)).drop("settlementDate")
+        elif "settlementPeriod" not in rows.columns:
+            rows = rows.withColumn("settlementPeriod", settlement_period(TS))
+        whole = [f.name for f in rows.schema if isinstance(f.dataType, (T.IntegerType, T.LongType)) and f.name not in keys]
+        series.append(rows.withColumns({c: F.col(c).cast("double") for c in whole}))
+    merged = merge_series(series, keys, how)
+    date = F.coalesce("settlementDate", settlement_date(TS)) if "settlementDate" in merged.columns else settlement_date(TS)
+    return merged.select(*keys, date.alias("settlementDate"), *(c for c in merged.columns if c not in (*keys, "settlementDate")))
+
+
+def load_outer_series_join(spark: SparkSession, data_dir: str, how: str = "outer") -> DataFrame:
+    """Every half-hour that any source knows, also where the imbalance has not landed."""
+    prepare(spark)
+    loaded, _ = load_sources(spark, data_dir)
+    return merge_sources(loaded, how)
+
+
 # ------------------------------------------------------------------------------ clean
 
 def clean_series(joined: DataFrame) -> DataFrame:

@@ -73,6 +73,11 @@ def settlement_date(ts_col: str) -> Column:
     return F.date_format(F.col(ts_col) + F.expr("interval 1 hour"), "yyyy-MM-dd")
 
 
+def settlement_period(ts_col: str) -> Column:
+    """The number of a period start within its settlement date, from 1."""
+    return (F.floor(F.pmod(F.unix_seconds(F.col(ts_col)) + 3600, F.lit(86400)) / 1800) + 1).cast("int")
+
+
 FULL_RANGE = DateRange()
 
 
