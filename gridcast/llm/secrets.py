@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,22 @@ TOKEN = re.compile(f"[A-Za-z0-9+/_.=-]{{{LEAST_TOKEN},}}")
 IDENTIFIER = re.compile("[A-Za-z0-9+/_.=-]{6,}")
 #: Documents that the models are learnt from, about.
 TRAIN_DOCS = 20_000
+#: Share of the labelled sample in the model of random strings; known secrets have few forms.
+TRAINED = 0.1
 #: A token counts as random if that is so many times as likely as the models' being misled:
-#: about one token in a million is a secret.
-ODDS = 1e6
+#: about one token in 100,000 is a secret. Names of programs stay below a fiftieth of that.
+ODDS = 1e5
 SPANS = "array<struct<kind:string,from:int,to:int>>"
 MASK = "[secret]"
 
+#: Kind of each character: lower-case, capital, digit, separator; and its place among the letters.
+_KIND = np.array([0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in ALPHABET])
+_LETTER = np.array([ord(c.lower()) - 97 if c.isalpha() else -1 for c in ALPHABET])
+#: How often each kind follows each other one in names of programs, and begins them; it counts as
+#: much as KIND_WEIGHT characters of the labelled sample.
+KIND_STEPS = np.array([[0.80, 0.07, 0.02, 0.11], [0.40, 0.50, 0.02, 0.08], [0.10, 0.10, 0.50, 0.30], [0.55, 0.35, 0.08, 0.02], [0.60, 0.38, 0.01, 0.01]])
+KIND_WEIGHT = 1e6
+
 _PLACE = np.full(256, len(ALPHABET), np.int64)
 _PLACE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
@@ -50,19 +61,37 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
+def _within(spans: list[tuple[str, int, int]]) -> Callable[[int, int], list[tuple[int, int]]]:
+    """Finds what ``spans`` cover between two places, as start and end of parts in order."""
+    starts, ends = [], []
+    for _, lo, hi in sorted(spans, key=lambda s: s[1]):
+        if ends and lo <= ends[-1]:
+            ends[-1] = max(ends[-1], hi)
+        else:
+            starts.append(lo)
+            ends.append(hi)
+
+    def between(lo: int, hi: int) -> list[tuple[int, int]]:
+        touched = slice(bisect_right(ends, lo), bisect_left(starts, hi))
+        return list(zip(starts[touched], ends[touched]))
+
+    return between
+
+
 def _uncaught(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
     """Identifiers that no span touches."""
-    return [m[0] for m in IDENTIFIER.finditer(text) if not any(lo < m.end() and m.start() < hi for _, lo, hi in spans)]
+    covered = _within(spans)
+    return [m[0] for m in IDENTIFIER.finditer(text) if not covered(m.start(), m.end())]
 
 
 def _uncovered(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
     """Start and end of the parts of tokens that lie outside all spans and are long enough."""
-    parts = []
+    covered, parts = _within(spans), []
     for m in TOKEN.finditer(text):
         at = m.start()
-        for lo, hi in sorted((lo, hi) for _, lo, hi in spans if lo < m.end() and m.start() < hi):
+        for lo, hi in covered(m.start(), m.end()):
             parts.append((at, lo))
-            at = max(at, hi)
+            at = hi
         parts.append((at, m.end()))
     return [(lo, hi) for lo, hi in parts if hi - lo >= LEAST_TOKEN]
 
@@ -99,14 +128,41 @@ def random_ratio(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for r in counts.where("step >= 0").groupBy("label", "step").agg(F.sum("n").alias("n")).collect():
         seen[r.label, r.step] = r.n
     plain, odd = seen.reshape(2, size, size)[:, :, :-1]
+    # Random strings may use any letters, so most of their model is an even spread.
+    strange = TRAINED * odd / np.maximum(odd.sum(axis=1, keepdims=True), 1) + (1 - TRAINED) / len(ALPHABET)
+    return np.append(np.log(strange / identifier_model(plain)), np.zeros((size, 1)), axis=1).ravel()
+
+
+def identifier_model(seen: np.ndarray) -> np.ndarray:
+    """Probability of each character after each other one (or at the start) in ordinary names, from
+    how often they were ``seen``.
+
+    Names are made of words, parted by separators, digits or a capital. So the kind of the next
+    character depends on the kind of the last one, and a letter on the one before it in the same
+    word, whatever their case. Texts with few names still tell their letters.
+    """
     # What only a few tokens show may stem from random strings that the patterns miss.
-    plain = np.where(plain < 4, 0, plain)
-    # After a character that identifiers rarely have, the next is as common as in all of them.
-    alone = (plain.sum(axis=0) + 1) / (plain.sum() + len(ALPHABET))
-    identifier = (plain + 5 * alone) / (plain.sum(axis=1, keepdims=True) + 5)
-    # Random strings may use any letters, so half of their model is an even spread.
-    strange = odd / np.maximum(odd.sum(axis=1, keepdims=True), 1) / 2 + 1 / len(ALPHABET) / 2
-    return np.append(np.log(strange / identifier), np.zeros((size, 1)), axis=1).ravel()
+    seen = np.where(seen < 4, 0, seen)
+    member = np.eye(4)[_KIND]
+    last = np.append(member, [[0, 0, 0, 0]], axis=0)
+    kinds = last.T @ seen @ member + KIND_STEPS[:4] * KIND_WEIGHT
+    begins = seen[-1] @ member + KIND_STEPS[4] * KIND_WEIGHT
+    kinds = np.vstack([kinds, begins])
+    kinds = kinds / kinds.sum(axis=1, keepdims=True)
+
+    # Letters by the one before them in their word; row 26 is for those that begin one.
+    before = np.append(_LETTER, -1)
+    kind = np.append(_KIND, 4)
+    goes_on = (before >= 0)[:, None] & (_LETTER >= 0) & ~((kind == 0)[:, None] & (_KIND == 1))
+    context = np.where(goes_on, before[:, None], 26)
+    letters = np.zeros((27, 26))
+    pairs = np.broadcast_to(_LETTER >= 0, seen.shape)
+    np.add.at(letters, (context[pairs], np.broadcast_to(_LETTER, seen.shape)[pairs]), seen[pairs])
+    alone = (letters.sum(axis=0) + 1) / (letters.sum() + 26)
+    letters = 0.6 * (letters + 5 * alone) / (letters.sum(axis=1, keepdims=True) + 5) + 0.2 * alone + 0.2 / 26
+
+    within = np.where(_LETTER >= 0, letters[context, _LETTER], np.where(_KIND == 2, 1 / 10, 1 / (_KIND == 3).sum()))
+    return kinds[kind][:, _KIND] * within
 
 
 def secret_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int]]:
