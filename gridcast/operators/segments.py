@@ -88,8 +88,9 @@ def piece_sum(ps: Column, pe: Column, s: Column, n: Column, lf: Column, lt: Colu
     return F.coalesce(F.when(n == 1, cnt * lf).otherwise(ramp), F.lit(0.0))
 
 
-def half_hour_sums(seg: DataFrame) -> DataFrame:
-    """(bin, total): the sum over the minutes of each bin of all units' levels, NULL ignored."""
+def minute_parts(seg: DataFrame) -> DataFrame:
+    """The pieces of ``bin_pieces``, with ``shares``: whether another segment of the unit covers one of
+    their minutes. Those have a row for each ``minute_s``, the others one row at their start."""
     # Sorted by start, a piece shares a minute with another one of its unit and bin exactly when
     # it starts by the latest end before it or ends at or after the next start.
     by_bin = Window.partitionBy("nationalGridBmUnit", "bin").orderBy("ps", "pe", "record_id")
@@ -97,15 +98,40 @@ def half_hour_sums(seg: DataFrame) -> DataFrame:
     hits_later = F.lead("ps").over(by_bin) <= F.col("pe")
     shares = F.coalesce(hits_earlier, F.lit(False)) | F.coalesce(hits_later, F.lit(False))
     pieces = bin_pieces(seg).withColumn("shares", shares)
-    # A piece that shares minutes gives a row for each, any other one row at its start.
     last = F.when(F.col("shares"), F.col("pe")).otherwise(F.col("ps"))
-    parts = pieces.withColumn("minute_s", F.explode(F.sequence(F.col("ps"), last, F.lit(MINUTE_S))))
+    return pieces.withColumn("minute_s", F.explode(F.sequence(F.col("ps"), last, F.lit(MINUTE_S))))
+
+
+def half_hour_sums(seg: DataFrame) -> DataFrame:
+    """(bin, total): the sum over the minutes of each bin of all units' levels, NULL ignored."""
     whole = piece_sum(*map(F.col, ("ps", "pe", "s", "n", "lf", "lt")))
     value = F.when(F.col("shares"), _level_at("minute_s")).otherwise(whole)
-    owned = parts.groupBy("nationalGridBmUnit", "bin", "minute_s").agg(F.max_by(value, F.col("record_id")).alias("value"))
+    owned = minute_parts(seg).groupBy("nationalGridBmUnit", "bin", "minute_s").agg(F.max_by(value, F.col("record_id")).alias("value"))
     return owned.groupBy("bin").agg(F.sum("value").alias("total"))
 
 
+#: Levels in MW that differ by no more are the same.
+SAME_LEVEL = 1e-6
+
+
+def unit_revisions(seg: DataFrame) -> DataFrame:
+    """Per unit: covered ``minutes``, ``resubmitted_minutes`` that two segments or more cover, and
+    ``revised_minutes``, for which the last of these has another level than the first. mean_change,
+    mean_abs_change and max_abs_change are in MW, over revised minutes where both levels are known."""
+    length = F.when(F.col("shares"), 1).otherwise((F.col("pe") - F.col("ps")) / MINUTE_S + 1).cast("long")
+    level = _level_at("minute_s")
+    minutes = minute_parts(seg).groupBy("nationalGridBmUnit", "bin", "minute_s").agg(
+        F.max(length).alias("minutes"), (F.count("*") > 1).alias("resubmitted"),
+        F.min_by(level, F.col("record_id")).alias("first"), F.max_by(level, F.col("record_id")).alias("last"))
+    change = F.col("last") - F.col("first")
+    differs = F.coalesce(F.abs(change) > SAME_LEVEL, F.col("first").isNull() != F.col("last").isNull())
+    judged = minutes.withColumn("revised", F.col("resubmitted") & differs).withColumn("change", F.when(F.col("revised"), change))
+    return judged.groupBy("nationalGridBmUnit").agg(
+        F.sum("minutes").alias("minutes"), F.count(F.when(F.col("resubmitted"), 1)).alias("resubmitted_minutes"),
+        F.count(F.when(F.col("revised"), 1)).alias("revised_minutes"), F.avg("change").alias("mean_change"),
+        F.avg(F.abs("change")).alias("mean_abs_change"), F.max(F.abs("change")).alias("max_abs_change"))
+
+
 def minute_levels(raw: DataFrame) -> DataFrame:
     """One row per (unit, minute) covered by a kept segment: unit, minute (timestamp), level."""
     levels = unit_minutes(kept_segments(drop_resent(raw)))

@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from ..operators.broadcast import broadcast_if_bounded
 from ..operators.segments import (HALF_HOUR_S, MINUTE_S, drop_resent, grid_bounds,
-                                  half_hour_sums, kept_segments, minute_levels, unit_minutes)
+                                  half_hour_sums, kept_segments, minute_levels, unit_minutes, unit_revisions)
 from ..session import output_folder, prepare, save_table
 from ..sources.tables import read_table
-from .ingest import load_unit_reference, production_flag
+from .ingest import load_unit_reference, production_flag, production_unit_flags
 
 MINUTE_TOTALS_SCHEMA = T.StructType([T.StructField("minute", T.TimestampType()),
                                      T.StructField("totalProduction", T.DoubleType())])
@@ -110,3 +110,11 @@ def save_production_half_hourly(spark: SparkSession, data_dir: str, output_dir:
     """Write the half-hourly series (``production``) in time order."""
     root = output_folder(spark, "production", output_dir)
     return save_table(load_production_half_hourly(spark, data_dir), f"{root}/production", "valueDateTimeOffset")
+
+
+def load_unit_schedule_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far units change their schedules after the first submission."""
+    prepare(spark)
+    found = unit_revisions(kept_segments(drop_resent(read_table(spark, data_dir, "physical_notifications"))))
+    flags = production_unit_flags(found.select("nationalGridBmUnit"), load_unit_reference(spark, data_dir))
+    return found.join(flags, "nationalGridBmUnit").select("nationalGridBmUnit", "is_production", *found.columns[1:])
