@@ -12,11 +12,15 @@ partitioned by block numbers the rows inside it. The result equals a global row_
 The last ``lookback`` rows of every block are copied into the next block as a halo, so
 every expression that looks back at most ``lookback`` rows sees exactly the rows it would
 see in one global window; halo copies are dropped after evaluation.
+
+With ``keys``, each combination of their values is a series of its own. Long series are cut into
+blocks as above, while short ones share tasks, so thousands of both go side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,25 +38,33 @@ ORDINAL_BLOCK_SECONDS = 7 * 86400
 BLOCK_ROWS = 1536
 
 
+def _with_block_values(rows: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row per series and block. Null keys match."""
+    by = [*keys, _BLK]
+    named = values.withColumnsRenamed({c: f"_by_{c}" for c in by})
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by])
+    return rows.join(broadcast_if_bounded(named), same, "left").drop(*(f"_by_{c}" for c in by))
+
+
 def add_ordinal(df: DataFrame, ts_col: str, tie_cols: list[str] | None = None,
-                block_seconds: int = ORDINAL_BLOCK_SECONDS, ord_col: str = ORD) -> DataFrame:
-    """Add ``ord_col`` = 0-based position of each row in (ts_col, *tie_cols) order."""
+                block_seconds: int = ORDINAL_BLOCK_SECONDS, ord_col: str = ORD, keys: list[str] | None = None) -> DataFrame:
+    """Add ``ord_col`` = 0-based position of each row of its series in (ts_col, *tie_cols) order."""
+    keys = keys or []
     blk = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(block_seconds * 1_000_000)).alias(_BLK)
     keyed = df.withColumn(_BLK, blk)
-    counts = keyed.groupBy(_BLK).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per time block: tiny, so the running total runs in a single task.
-    offsets = counts.select(_BLK, (F.sum("_n").over(
-        Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    offsets = offsets.select(_BLK, F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(_BLK).orderBy(F.col(ts_col), *[F.col(c) for c in (tie_cols or [])])
-    numbered = keyed.join(broadcast_if_bounded(offsets), _BLK) \
+    counts = keyed.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per series and time block: the running total of a series is tiny.
+    before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, _BLK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*keys, _BLK).orderBy(F.col(ts_col), *[F.col(c) for c in (tie_cols or [])])
+    numbered = _with_block_values(keyed, offsets, keys) \
         .withColumn(ord_col, (F.col("_off") + F.row_number().over(within) - 1).cast("long"))
     return numbered.drop(_BLK, "_off")
 
 
 def ordered_select(df: DataFrame, build: Callable[[WindowSpec], list[Column]], lookback: int,
-                   ord_col: str = ORD, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Select ``df``'s columns plus ``build(w)``, where ``w`` orders rows by ``ord_col``.
+                   ord_col: str = ORD, block_rows: int = BLOCK_ROWS, keys: list[str] | None = None) -> DataFrame:
+    """Select ``df``'s columns plus ``build(w)``, where ``w`` orders the rows of a series by ``ord_col``.
 
     Expressions from ``build`` may look back at most ``lookback`` rows (lags, frames
     ending at the current row). ``ord_col`` must be a dense 0-based ordinal.
@@ -63,7 +75,7 @@ def ordered_select(df: DataFrame, build: Callable[[WindowSpec], list[Column]], l
     in_tail = (o % block) >= (block - lookback) if lookback > 0 else F.lit(False)
     targets = F.when(in_tail, F.array(home, home + 1)).otherwise(F.array(home))
     spread = df.withColumn(_BLK, F.explode(targets)).withColumn(_OWN, F.col(_BLK) == home)
-    w = Window.partitionBy(_BLK).orderBy(ord_col)
+    w = Window.partitionBy(*(keys or []), _BLK).orderBy(ord_col)
     built = spread.select(*df.columns, _OWN, *build(w))
     return built.where(F.col(_OWN)).drop(_OWN)
 
@@ -80,18 +92,20 @@ def forward_fill_unbounded(df: DataFrame, c: str, ord_col: str = ORD,
     return fill_all_forward(df.withColumn(out_col, F.col(c)), [out_col], ord_col, block_rows)
 
 
-def fill_all_forward(df: DataFrame, cols: list[str], ord_col: str = ORD, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """NULLs of every one of ``cols`` take its last earlier non-null value, however far back.
+def fill_all_forward(df: DataFrame, cols: list[str], ord_col: str = ORD, block_rows: int = BLOCK_ROWS,
+                     keys: list[str] | None = None) -> DataFrame:
+    """NULLs of every one of ``cols`` take its last earlier non-null value in the series, however far back.
 
     Two-level scan: a fill inside each block of ordinals, then a carry-in per block taken
     from a tiny table of each block's last non-null values.
     """
+    keys = keys or []
     keyed = df.withColumn(_BLK, F.floor(F.col(ord_col) / block_rows))
-    lasts = keyed.groupBy(_BLK).agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ord_col))).alias(c) for c in cols])
-    # One row per block: the running carry is computed in a single small task.
-    before = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = lasts.select(_BLK, *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
-    inside = Window.partitionBy(_BLK).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, 0)
+    lasts = keyed.groupBy(*keys, _BLK).agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ord_col))).alias(c) for c in cols])
+    # One row per series and block: the running carry of a series is small.
+    before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select(*keys, _BLK, *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
+    inside = Window.partitionBy(*keys, _BLK).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.select(_BLK, *[(F.last(c, ignorenulls=True).over(inside) if c in cols else F.col(c)).alias(c) for c in df.columns])
     filled = [F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
-    return local.join(broadcast_if_bounded(carry), _BLK, "left").select(*filled)
+    return _with_block_values(local, carry, keys).select(*filled)
