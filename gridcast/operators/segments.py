@@ -102,12 +102,13 @@ def minute_parts(seg: DataFrame) -> DataFrame:
     return pieces.withColumn("minute_s", F.explode(F.sequence(F.col("ps"), last, F.lit(MINUTE_S))))
 
 
-def half_hour_sums(seg: DataFrame) -> DataFrame:
-    """(bin, total): the sum over the minutes of each bin of all units' levels, NULL ignored."""
+def half_hour_sums(seg: DataFrame, by: tuple[str, ...] = ("bin",)) -> DataFrame:
+    """(by, total): the sum over the minutes of each bin of all units' levels, NULL ignored; with
+    nationalGridBmUnit in ``by``, for each unit."""
     whole = piece_sum(*map(F.col, ("ps", "pe", "s", "n", "lf", "lt")))
     value = F.when(F.col("shares"), _level_at("minute_s")).otherwise(whole)
     owned = minute_parts(seg).groupBy("nationalGridBmUnit", "bin", "minute_s").agg(F.max_by(value, F.col("record_id")).alias("value"))
-    return owned.groupBy("bin").agg(F.sum("value").alias("total"))
+    return owned.groupBy(*by).agg(F.sum("value").alias("total"))
 
 
 #: Levels in MW that differ by no more are the same.
