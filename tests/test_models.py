@@ -132,15 +132,18 @@ def test_rounds_end_without_rows_to_validate():
     assert M.kept_round([]) == 1 and M.kept_round([3.0, 1.0, 1.0]) == 2
 
 
-def test_tree_trials_score_the_trees_that_a_fit_would_keep(table):
+def test_tree_trials_score_the_kept_rounds_of_the_trees_fitted_before_validation(table):
     df, feats = table
     params = {"maxIter": 60, "maxDepth": 3, "minInstancesPerNode": 5, "subsamplingRate": 1.0, "stepSize": 0.05}
     fold = FoldData("gbt", df, feats, 190, 240)
     got = fold.mae("gbt", params)
     fold.release()
-    fitted = M.fit_member("gbt", df.where("ord < 190"), feats, params)
+    rows = df.where("ord < 190")
+    prep = fit_preprocessing(rows, feats)
+    kept = M.kept_round(M.boosting_errors(rows, prep, params))
+    fitted = M.fit_member("gbt", df.where("ord < 152"), feats, {**params, "rounds": kept}, prep)
     after = fitted.predict(df.where("ord >= 190 and ord < 240")).toPandas()
-    assert fitted.params["rounds"] > 20
+    assert kept > 20
     assert got == pytest.approx((after["premium"] - after["y_pred"]).abs().mean(), rel=1e-6)
 
 
