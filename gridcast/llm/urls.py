@@ -17,8 +17,10 @@ from gridcast.sources.tables import table_path
 
 #: (verdict, host, path): a rule holds for its host with all subdomains, on paths that begin so.
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
-#: Share of a host's score that it passes on along its edges in each round, and the rounds.
-DAMPING, ROUNDS = 0.85, 12
+#: Share of a host's score that it passes on along its edges in each round.
+DAMPING = 0.85
+#: Scores are final once no host gains this share of its score, or of a page, in STRIDE rounds.
+TOLERANCE, STRIDE = 0.01, 4
 #: A host is blocked from so much distrust on, in blocked pages per page of its own.
 DISTRUST = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,22 +63,26 @@ def host_edges(pages: DataFrame, html: str = "html") -> DataFrame:
     return links.union(ties).where("src <> dst and src <> '' and dst <> ''").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """(kind, host, score): personalised PageRank of each kind of seeds over its own edges.
 
     ``edges`` is (kind, src, dst, weight), ``seeds`` (kind, host, mass). What a host passes on is
-    shared by weight; what a host without edges would pass on is lost.
+    shared by weight; what a host without edges would pass on is lost. Scores only grow from round
+    to round. They are final when no host gains more than ``tolerance`` of its score, or of 1, any more.
     """
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("whole"))
     flow = cut_lineage(edges.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("whole")).alias("share")))
     start = cut_lineage(seeds.select("kind", "host", (F.col("mass") * (1 - damping)).alias("score")))
     score = start
-    for k in range(rounds):
-        passed = flow.join(score, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        score = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if k % 4 == 3:
-            score = cut_lineage(score)
-    return score
+    while True:
+        before = score.withColumnRenamed("score", "was")
+        for _ in range(STRIDE):
+            passed = flow.join(score, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
+            score = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        score = cut_lineage(score)
+        gain = F.col("score") - F.coalesce("was", F.lit(0.0))
+        if score.join(before, ["kind", "host"], "left").where(gain > tolerance * F.greatest("score", F.lit(1.0))).isEmpty():
+            return score
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

@@ -43,7 +43,13 @@ def test_hosts_that_point_to_blocked_ones_are_blocked(spark):
 def test_spread_equals_plain_iteration(spark):
     edges = [("allow", "a", "b", 1), ("allow", "a", "c", 3), ("allow", "b", "a", 1), ("allow", "c", "a", 2), ("block", "b", "a", 1)]
     score = start = {"a": 0.3, "b": 0.0, "c": 0.0}
-    for _ in range(12):
+    for _ in range(300):
         score = {"a": start["a"] + 0.85 * (score["b"] + score["c"]), "b": 0.85 * score["a"] / 4, "c": 0.85 * score["a"] * 3 / 4}
-    out = spread(spark.createDataFrame(edges, "kind string, src string, dst string, weight int"), spark.createDataFrame([("allow", "a", 2)], "kind string, host string, mass int"))
-    assert {r.host: r.score for r in out.collect()} == pytest.approx(score)
+    out = spread(spark.createDataFrame(edges, "kind string, src string, dst string, weight int"), spark.createDataFrame([("allow", "a", 2)], "kind string, host string, mass int"), 1e-9)
+    assert {r.host: r.score for r in out.collect()} == pytest.approx(score, rel=1e-6)
+
+
+def test_spread_reaches_the_end_of_a_long_chain(spark):
+    edges = spark.range(30).selectExpr("'block' as kind", "string(id) as src", "string(id + 1) as dst", "1 as weight")
+    out = spread(edges, spark.createDataFrame([("block", "0", 10_000)], "kind string, host string, mass int"))
+    assert {r.host: r.score for r in out.collect()} == pytest.approx({str(k): 1500 * 0.85**k for k in range(31)})
