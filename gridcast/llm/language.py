@@ -1,7 +1,8 @@
 """Language identification with one Bloom filter of byte sequences per language.
 
 The filters are bit-sliced: they share their slots, and bit l of a slot belongs to language l.
-One look-up per hash function thus tells all languages that have a sequence. For each language
+One look-up per hash function thus tells all languages that have a sequence; beyond 64 languages
+a slot takes several words, and it is one look-up for each. For each language
 the share of a text's sequences that its filter holds, less what chance alone would give,
 decides.
 """
@@ -35,8 +36,8 @@ LEAST_FIT = 0.25
 
 @dataclass
 class LanguageFilters:
-    """``slots`` has a bit for each of ``languages``; ``chance`` is how often a sequence that a
-    language does not have is found in its filter."""
+    """Language l has bit l % 64 of every slot in ``slots[l // 64]``; ``chance`` is how often a
+    sequence that a language does not have is found in its filter."""
 
     languages: list[str]
     slots: np.ndarray
@@ -58,6 +59,10 @@ def _slots(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     return [((hashes + np.uint64(k) * step) & np.uint64(size - 1)).astype(np.int64) for k in range(HASHES)]
 
 
+def _bit(words: np.ndarray, language: int) -> np.ndarray:
+    return words[language // 64] >> np.uint64(language % 64) & np.uint64(1)
+
+
 def _drawn(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """About TRAIN_DOCS of the (id, text, lang) ``rows`` of each language, drawn by a hash of their
     id, and how many rows each language has. Rows without language are left out."""
@@ -68,11 +73,9 @@ def _drawn(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 
 def train_filters(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> LanguageFilters:
-    """Filters of the languages in ``docs`` (at most 64), from about TRAIN_DOCS documents each,
+    """Filters of the languages in ``docs``, from about TRAIN_DOCS documents each,
     drawn by a hash of their id. Rows without language are left out."""
     drawn, sizes = _drawn(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
-    if len(sizes) > 64:
-        raise ValueError(f"{len(sizes)} languages; the filters hold 64")
     languages = sorted(sizes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +95,10 @@ def train_filters(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
     kept = counts.where(F.col("n") >= F.get(least, F.col("lang"))).select("lang", "gram").toArrow()
     lang, gram = kept["lang"].to_numpy(), kept["gram"].to_numpy().view(np.uint64)
     most = max(np.bincount(lang, minlength=1))
-    slots = np.zeros(1 << max(10, int(BITS * most).bit_length()), np.uint64)
-    for at in _slots(gram, len(slots)):
-        np.bitwise_or.at(slots, at, np.uint64(1) << lang.astype(np.uint64))
-    filled = np.array([np.mean(slots >> np.uint64(k) & np.uint64(1)) for k in range(len(languages))])
+    slots = np.zeros((-(-len(languages) // 64), 1 << max(10, int(BITS * most).bit_length())), np.uint64)
+    for at in _slots(gram, slots.shape[1]):
+        np.bitwise_or.at(slots, (lang // 64, at), np.uint64(1) << (lang % 64).astype(np.uint64))
+    filled = np.array([np.mean(_bit(slots, k)) for k in range(len(languages))])
     return LanguageFilters(languages, slots, filled**HASHES)
 
 
@@ -111,10 +114,10 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, text_col: str =
         own = shared.value
         for batch in T.text_chunks(batches, text_col):
             hashes, text = _gram_hashes(*T.text_bytes(batch.column(text_col)))
-            first, second, third = _slots(hashes, len(own.slots))
-            found = own.slots[first] & own.slots[second] & own.slots[third]
+            first, second, third = _slots(hashes, own.slots.shape[1])
+            found = [word[first] & word[second] & word[third] for word in own.slots]
             n = np.maximum(np.bincount(text, minlength=batch.num_rows), 1)
-            held = [np.bincount(text, found >> np.uint64(k) & np.uint64(1), batch.num_rows) / n for k in range(len(own.languages))]
+            held = [np.bincount(text, _bit(found, k), batch.num_rows) / n for k in range(len(own.languages))]
             fit = np.clip([(h - c) / (1 - c) for h, c in zip(held, own.chance)], 0, 1)
             names = pa.array(own.languages).take(pa.array(fit.argmax(axis=0)))
             letters = batch.column("_letters").to_numpy(zero_copy_only=False)

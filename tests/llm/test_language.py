@@ -2,7 +2,7 @@
 
 import random
 
-from gridcast.llm.language import document_languages, predict_language, train_filters
+from gridcast.llm.language import GRAM, LEAST_SHARE, document_languages, predict_language, train_filters
 
 STOCKS = {"aa": ["kanto", "mirel", "dosta", "un"], "bb": ["schrag", "weyth", "gonk", "un"], "cc": ["éluço", "nâvri", "pùli", "un"]}
 
@@ -30,6 +30,34 @@ def test_query_recovers_held_out_languages(spark, tmp_path):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    """70 made-up languages of five words each."""
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+    stocks = [[word() for _ in range(5)] for _ in range(70)]
+    prose = lambda k: " ".join(pick.choice(stocks[k]) for _ in range(20))
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = train_filters(table([(k, prose(k % 70), f"l{k % 70:02}") for k in range(700)]), "doc_id", "text", "lang")
+    found = predict_language(table([(k, prose(k), f"l{k:02}") for k in range(70)]), filters).collect()
+    assert len(filters.languages) == 70 and all(r._lang == r.lang and r._score > 0.9 for r in found)
+
+
+def test_filters_hold_all_common_sequences_and_few_others(spark):
+    docs = [(k, text, lang) for k, (_, text, lang) in enumerate(made_up())]
+    filters = train_filters(spark.createDataFrame(docs, "doc_id long, text string, lang string"), "doc_id", "text", "lang")
+    grams = lambda text: {text.encode()[i:i + GRAM] for i in range(len(text.encode()) - GRAM + 1)}
+    texts = {lang: [grams(t) for _, t, x in docs if x == lang] for lang in STOCKS}
+    every = sorted(set().union(*(g for own in texts.values() for g in own)))
+    rows = spark.createDataFrame([(k, g.decode("latin-1"), None) for k, g in enumerate(every) if g.isascii()], "doc_id long, text string, lang string")
+    # A text of one sequence fits a language fully if its filter has the sequence, else not at all.
+    missed = wrong = 0
+    for r in predict_language(rows, filters).where("_lang <> 'und'").collect():
+        own = {lang for lang, found in texts.items() if sum(r.text.encode() in g for g in found) >= LEAST_SHARE * len(found)}
+        missed += bool(own) and r._score < 1
+        wrong += bool(own) and r._lang not in own
+    assert missed == 0 and wrong <= 0.02 * len(every)
+
+
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     filters = train_filters(docs, "doc_id", "text", "lang")
