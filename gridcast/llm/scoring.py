@@ -1,18 +1,19 @@
 """Language-model scores of documents: prediction by partial matching, and a unigram base.
 
-The model predicts each byte from the three bytes before it. Counts of all four-byte sequences
-in the training texts form a trie of contexts. A byte that its longest known context has not
-seen costs an escape (as likely as the context has distinct followers), and the next shorter
-context then predicts it without the bytes that the longer one has ruled out.
-
-As the counts are fixed after training, the probability of every byte after every context is a
-table. It is broadcast in blocks by the last context byte. A block has 65,536 contexts for one
-such byte at most, however large the corpus is; almost always one block holds all.
+The model predicts each byte from the five bytes before it. Counts of all six-byte sequences in
+the training texts form a trie of contexts. A byte that its longest known context has not seen
+costs an escape (as likely as the context has distinct followers), and the next shorter context
+then predicts it without the bytes that the longer one has ruled out.
+
+The trie is kept as sorted arrays of the sequences that occur, so it grows with the corpus. It is
+broadcast in blocks by the last two context bytes. Each block scores the bytes that follow its own
+contexts, and the scores of a text are added up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -24,10 +25,10 @@ from gridcast.llm import text as T
 from gridcast.session import cut_lineage, prepare
 from gridcast.sources.tables import table_path
 
-#: Bytes of context.
-ORDER = 3
-#: Contexts broadcast at once, 1 KB each, unless a single last byte has more.
-BLOCK_CONTEXTS = 100_000
+#: Bytes of context. Sequences of one byte more are counted, as numbers of 64 bits: 7 at most.
+ORDER = 5
+#: Sequences broadcast at once, about 30 bytes each, unless two last context bytes alone have more.
+BLOCK_SEQUENCES = 3_000_000
 #: Words whose counts are broadcast; the occurrences of rarer ones are joined with theirs.
 FREQUENT_WORDS = 1_000_000
 #: Stands for the end of a text among the hashes of words.
@@ -36,13 +37,13 @@ END = 0
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each byte with the ORDER bytes before it (zero before the text) as one number."""
-    grams = data.astype(np.uint32)
+    grams = data.astype(np.uint64)
     for back in range(1, ORDER + 1):
-        earlier = np.zeros(len(data), np.uint32)
+        earlier = np.zeros(len(data), np.uint64)
         earlier[back:] = data[:-back]
         begin = (offsets[:-1, None] + np.arange(back)).ravel()
         earlier[begin[begin < len(data)]] = 0
-        grams |= earlier << np.uint32(8 * back)
+        grams |= earlier << np.uint64(8 * back)
     return grams
 
 
@@ -57,93 +58,120 @@ def _counted(docs: DataFrame, keys) -> DataFrame:
     return docs.mapInArrow(scan, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _tail(counts: np.ndarray, lower: np.ndarray, lower_tail: np.ndarray) -> np.ndarray:
-    """Probabilities of bytes after an escape from contexts with ``counts`` to shorter ones."""
-    left = np.where(counts > 0, 0, lower)
-    kinds = (left > 0).sum(axis=1, keepdims=True)
-    total = left.sum(axis=1, keepdims=True) + kinds
-    escape = np.where(total > 0, kinds / np.maximum(total, 1), 1)
-    return np.where(left > 0, left / np.maximum(total, 1), escape * lower_tail)
-
-
-def _predict(counts: np.ndarray, tail: np.ndarray) -> np.ndarray:
-    kinds = (counts > 0).sum(axis=1, keepdims=True)
-    return np.where(counts > 0, counts, kinds * tail) / (counts.sum(axis=1, keepdims=True) + kinds)
-
-
-def context_table(grams: np.ndarray, n: np.ndarray, alone: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """(contexts, table): contexts[k] has the known contexts of k + 1 bytes. ``table`` has the
-    log10 probability of each byte, in its first row without context, then for contexts in turn.
-    ``alone`` counts each byte by itself; without any training text all bytes are as likely."""
-    counts, tail = alone[None].astype(float), np.full((1, 256), 1 / max(1, 256 - np.count_nonzero(alone)))
-    contexts, rows = [], [_predict(counts, tail) if alone.any() else tail]
-    shorter = np.zeros(1, np.uint32)
-    for order in range(1, ORDER + 1):
-        keep = np.uint32((1 << 8 * order) - 1)
-        context = (grams >> np.uint32(8)) & keep
-        known, at = np.unique(context, return_inverse=True)
-        below = np.searchsorted(shorter, known & (keep >> np.uint32(8)))
-        new_counts, new_tail = np.zeros((2, len(known) if order < ORDER else 0, 256))
-        by_context = np.argsort(at, kind="stable")
-        step = 4096  # contexts at once: the longest are many
-        bounds = np.searchsorted(at[by_context], np.arange(0, len(known) + step, step))
-        for k, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-            part, some = by_context[lo:hi], slice(k * step, min((k + 1) * step, len(known)))
-            own = np.zeros((some.stop - some.start, 256))
-            np.add.at(own, (at[part] - some.start, grams[part] & np.uint32(255)), n[part])
-            rest = _tail(own, counts[below[some]], tail[below[some]])
-            rows.append(_predict(own, rest))
-            if order < ORDER:
-                new_counts[some], new_tail[some] = own, rest
-        rows[1:] = [r.astype(np.float32) for r in rows[1:]]
-        counts, tail, shorter = new_counts, new_tail, known
-        contexts.append(known)
-    with np.errstate(divide="ignore"):
-        return contexts, np.log10(np.concatenate(rows, dtype=np.float32, casting="same_kind"))
-
-
-def _blocks(grams: DataFrame) -> list[list[int]]:
-    """Last context bytes, in groups that have BLOCK_CONTEXTS contexts together at most."""
-    last = F.shiftright("key", 8).bitwiseAND(255).alias("last")
-    sizes = grams.groupBy(last).agg(F.count_distinct(F.shiftright("key", 8)).alias("n")).collect()
-    blocks, free = [[b for b in range(256) if b not in {r["last"] for r in sizes}]], BLOCK_CONTEXTS
-    for r in sorted(sizes, key=lambda r: r["last"]):
-        if r.n > free and free < BLOCK_CONTEXTS:
-            blocks, free = [*blocks, []], BLOCK_CONTEXTS
-        blocks[-1].append(r["last"])
+@dataclass
+class Contexts:
+    """All known contexts of one length, sorted, and the sequences of a context and its next byte.
+
+    The other arrays are logarithms to base 10. ``count`` belongs to ``sequences``, the rest to
+    ``known``: a byte costs ``count - whole`` after its context, an unseen one ``escape``. After an
+    escape, ``next_whole`` and ``next_escape`` hold for the context shorter by one byte, without the
+    bytes ruled out."""
+
+    sequences: np.ndarray
+    count: np.ndarray
+    known: np.ndarray
+    whole: np.ndarray
+    escape: np.ndarray
+    next_whole: np.ndarray
+    next_escape: np.ndarray
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``values``, and which of them are there."""
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return at, values[at] == wanted
+
+
+def _shares(n: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of the whole and of an escape's share of it; nothing left costs nothing."""
+    whole = np.log10(np.maximum(n + kinds, 1))
+    return whole.astype(np.float32), np.where(kinds > 0, np.log10(np.maximum(kinds, 1)) - whole, 0).astype(np.float32)
+
+
+def context_trie(pairs: np.ndarray, pair_n: np.ndarray, grams: np.ndarray, n: np.ndarray) -> list[Contexts]:
+    """Contexts of 0 to ORDER bytes. ``pairs`` are all sequences of two bytes in the training
+    texts, ``grams`` those of ORDER + 1 bytes, complete for each two last context bytes in them."""
+    trie: list[Contexts] = []
+    for order in range(ORDER + 1):
+        source, source_n = (pairs, pair_n) if order < 2 else (grams, n)
+        keep = np.uint64((1 << 8 * (order + 1)) - 1)
+        sequences, at = np.unique(source & keep, return_inverse=True)
+        count = np.bincount(at, source_n, len(sequences))
+        known, first, kinds = np.unique(sequences >> np.uint64(8), return_index=True, return_counts=True)
+        total = np.add.reduceat(count, first) if len(first) else count
+        left, left_kinds = np.zeros((2, len(known)))
+        if order and len(known):
+            shorter, _ = _find(trie[-1].known, known & (keep >> np.uint64(16)))
+            ruled_out = np.add.reduceat(below[_find(trie[-1].sequences, sequences & (keep >> np.uint64(8)))[0]], first)
+            left, left_kinds = below_total[shorter] - ruled_out, below_kinds[shorter] - kinds
+        trie.append(Contexts(sequences, np.log10(count).astype(np.float32), known, *_shares(total, kinds), *_shares(left, left_kinds)))
+        below, below_total, below_kinds = count, total, kinds
+    return trie
+
+
+def byte_costs(grams: np.ndarray, trie: list[Contexts]) -> np.ndarray:
+    """log10 probability of the last byte of each of ``grams`` after the bytes before it."""
+    cost, rest = np.zeros(len(grams)), np.arange(len(grams))
+    whole, escape = np.zeros((2, len(grams)))
+    escaped = np.zeros(len(grams), bool)
+    for order in reversed(range(len(trie))):
+        level = trie[order]
+        if not len(level.known):
+            continue
+        own = grams[rest] & np.uint64((1 << 8 * (order + 1)) - 1)
+        context, known = _find(level.known, own >> np.uint64(8))
+        place, seen = _find(level.sequences, own)
+        before = escaped[rest]
+        cost[rest] += np.where(seen, level.count[place] - np.where(before, whole[rest], level.whole[context]),
+                               np.where(known, np.where(before, escape[rest], level.escape[context]), 0))
+        whole[rest], escape[rest] = level.next_whole[context], level.next_escape[context]
+        escaped[rest] = known
+        rest = rest[~seen]
+    # Bytes that no training text has are as likely as each other.
+    cost[rest] -= np.log10(256 - len(trie[0].sequences)) if len(rest) else 0
+    return cost
+
+
+def _blocks(grams: DataFrame, pair: Column) -> list[tuple[int, int]]:
+    """(lo, hi) of each block: it has each ``pair`` of last context bytes from lo to hi - 1. These have
+    BLOCK_SEQUENCES sequences together at most, unless it is one pair."""
+    sizes = grams.groupBy(pair.alias("pair")).agg(F.count("*").alias("n")).collect()
+    edges, free = [0], BLOCK_SEQUENCES
+    for r in sorted(sizes):
+        if r.n > free and free < BLOCK_SEQUENCES:
+            edges.append(r.pair)
+            free = BLOCK_SEQUENCES
         free -= r.n
-    return blocks
+    return list(zip(edges, [*edges[1:], 1 << 16]))
+
+
+def _numbers(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = counts.select("key", "n").toArrow()
+    return rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
 
 
 def byte_scores(docs: DataFrame, train: DataFrame) -> DataFrame:
     """(id, score): log10 probability of each text of ``docs`` by a model of ``train``, both
     (id, text); in several rows to be added up if the model takes several blocks."""
-    grams = cut_lineage(_counted(train, _grams))
-    alone = np.zeros(256, np.int64)
-    for r in grams.groupBy(F.col("key").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n")).collect():
-        alone[r.byte] = r.n
-    parts = []
-    for block in _blocks(grams):
-        rows = grams.where(F.shiftright("key", 8).bitwiseAND(255).isin(block)).toArrow()
-        model = context_table(rows["key"].to_numpy().astype(np.uint32), rows["n"].to_numpy(), alone)
-        shared = docs.sparkSession.sparkContext.broadcast((block, *model))
+    counts = cut_lineage(_counted(train, _grams))
+    pairs = _numbers(counts.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")))
+    pair, parts = F.shiftright("key", 8).bitwiseAND(0xFFFF), []
+    for lo, hi in _blocks(counts, pair):
+        trie = context_trie(*pairs, *_numbers(counts.where((pair >= lo) & (pair < hi))))
+        shared = docs.sparkSession.sparkContext.broadcast((lo, hi, trie))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            row = None
+            lo, hi, trie = shared.value
             for batch in T.text_chunks(batches, "text"):
-                if row is None:
-                    block, contexts, table = shared.value
-                    row, begin = np.zeros(1 << 8 * ORDER, np.int32), 1
-                    for order, known in enumerate(contexts, 1):
-                        row.reshape(-1, 1 << 8 * order)[:, known] = np.arange(begin, begin + len(known), dtype=np.int32)
-                        begin += len(known)
-                    mine = np.isin(np.arange(256), block)
                 data, offsets = T.text_bytes(batch.column("text"))
                 grams = _grams(T.LOWER[data], offsets)
-                context = grams >> np.uint32(8)
-                cost = np.where(mine[context & np.uint32(255)], table[row[context], grams & np.uint32(255)], 0)
-                sums = np.r_[0, np.cumsum(cost, dtype=np.float64)][offsets]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(sums))], ["id", "score"])
+                last = grams >> np.uint64(8) & np.uint64(0xFFFF)
+                here = (last >= lo) & (last < hi)
+                # Most sequences of a chunk occur in it many times.
+                distinct, at = np.unique(grams[here], return_inverse=True)
+                sums = np.zeros(len(data) + 1)
+                sums[1:][here] = byte_costs(distinct, trie)[at]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(np.cumsum(sums)[offsets]))], ["id", "score"])
 
         parts.append(docs.mapInArrow(scan, "id long, score double"))
     return reduce(DataFrame.union, parts)

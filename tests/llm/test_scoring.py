@@ -18,16 +18,16 @@ class ByteModel:
     def __init__(self, texts):
         self.seen = defaultdict(Counter)
         for t in texts:
-            padded = bytes(3) + t
-            for i in range(3, len(padded)):
-                for k in range(4):
+            padded = bytes(scoring.ORDER) + t
+            for i in range(scoring.ORDER, len(padded)):
+                for k in range(scoring.ORDER + 1):
                     self.seen[padded[i - k:i]][padded[i]] += 1
 
     def score(self, text):
-        padded, total = bytes(3) + text, 0.0
-        for i in range(3, len(padded)):
+        padded, total = bytes(scoring.ORDER) + text, 0.0
+        for i in range(scoring.ORDER, len(padded)):
             p, ruled_out = 1.0, set()
-            for k in (3, 2, 1, 0):
+            for k in reversed(range(scoring.ORDER + 1)):
                 left = {b: n for b, n in self.seen.get(padded[i - k:i], {}).items() if b not in ruled_out}
                 if not left:
                     continue
@@ -53,9 +53,9 @@ def test_query_equals_direct_count(spark, tmp_path, monkeypatch):
     tokens = {d: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for d, t in docs}
     counts = Counter(w for d in tokens if not held[d] for w in tokens[d])
     n, model = sum(counts.values()), ByteModel([lower(t).encode() for d, t in docs if not held[d]])
-    for words, contexts in ((scoring.FREQUENT_WORDS, scoring.BLOCK_CONTEXTS), (5, 20)):
+    for words, sequences in ((scoring.FREQUENT_WORDS, scoring.BLOCK_SEQUENCES), (5, 400)):
         monkeypatch.setattr(scoring, "FREQUENT_WORDS", words)
-        monkeypatch.setattr(scoring, "BLOCK_CONTEXTS", contexts)
+        monkeypatch.setattr(scoring, "BLOCK_SEQUENCES", sequences)
         rows = scoring.document_scores(spark, str(tmp_path)).collect()
         assert len(rows) == len(docs)
         for r in rows:
@@ -68,8 +68,12 @@ def test_query_equals_direct_count(spark, tmp_path, monkeypatch):
 def test_probabilities_add_up_to_one():
     data = np.frombuffer(b"abracadabra banana", np.uint8)
     grams, n = np.unique(scoring._grams(data, np.array([0, 11, len(data)])), return_counts=True)
-    _, table = scoring.context_table(grams, n, np.bincount(data, minlength=256))
-    assert (10.0 ** table).sum(axis=1) == pytest.approx(1, abs=1e-5)
+    pairs, at = np.unique(grams & np.uint64(0xFFFF), return_inverse=True)
+    trie = scoring.context_trie(pairs, np.bincount(at, n), grams, n)
+    # Known contexts, some whose end alone is known, and an unknown one.
+    for context in [*(grams >> np.uint64(8)).tolist(), *(int.from_bytes(c) for c in (b"xxabr", b"xxxan", b"xxxxa", b"xxxxx"))]:
+        costs = scoring.byte_costs(np.arange(256, dtype=np.uint64) | np.uint64(context << 8), trie)
+        assert (10.0 ** costs).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_nothing_to_learn_from(spark):
