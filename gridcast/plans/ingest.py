@@ -299,6 +299,25 @@ def settlement_calendar(spark: SparkSession, start_date: str, end_date: str,
                       F.timestamp_seconds(start_s).alias("valueDateTimeOffset"))
 
 
+def local_settlement_calendar(spark: SparkSession, start_date: str, end_date: str, time_zone: str = "Europe/London") -> DataFrame:
+    """The half-hours of each day in [start_date, end_date] from one local midnight to the next.
+
+    Days on which the clocks change thus have 46 or 50 periods where they change by an hour. Columns
+    are those of ``settlement_calendar``.
+    """
+    first, last = dt.date.fromisoformat(start_date), dt.date.fromisoformat(end_date)
+    if first > last:
+        raise ValueError(f"start date {start_date} is after end date {end_date}")
+    days = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+    zero = F.lit(0)
+    midnight = lambda day: F.unix_seconds(F.make_timestamp(F.year(day), F.month(day), F.day(day), zero, zero, zero, F.lit(time_zone)))
+    bounds = days.select("day", midnight(F.col("day")).alias("start_s"), midnight(F.date_add("day", 1)).alias("end_s"))
+    periods = F.sequence(F.lit(1), ((F.col("end_s") - F.col("start_s")) / 1800).cast("int"))
+    return bounds.select("day", "start_s", F.explode(periods).alias("settlementPeriod")).select(
+        F.date_format("day", "yyyy-MM-dd").alias("settlementDate"), "settlementPeriod",
+        F.timestamp_seconds(F.col("start_s") + (F.col("settlementPeriod") - 1) * 1800).alias("valueDateTimeOffset"))
+
+
 def load_settlement_calendar(spark: SparkSession, data_dir: str, start_date: str | None = None,
                              end_date: str | None = None) -> DataFrame:
     """Calendar over the given dates, by default the span of landed imbalance dates."""
