@@ -25,6 +25,8 @@ SPEAKERS = {"system": ["system", "context"], "user": ["user", "human", "question
             "assistant": ["assistant", "ai", "bot", "answer", "model", "a"]}
 _ROLE_OF = {name: role for role, names in SPEAKERS.items() for name in names}
 MARKER = re.compile(rf"\s*(?:[#*>\[<|]+\s*)?({'|'.join(sorted(_ROLE_OF, key=len, reverse=True))})\s*(?:[\]>|*]+\s*:?|:[\s*]*)\s*", re.I | re.A)
+#: What could pass for a mark of the canonical form, with the backslashes that tell it from one.
+MARK_LIKE = re.compile(r"<(\\*)\|")
 TURNS = "array<struct<role:string,text:string>>"
 #: Looks of a line: marker of no role or one of three, after a blank line, question, length.
 LOOKS = 4 * 2 * 2 * 3
@@ -108,16 +110,28 @@ def parse_transcript(text: str | None, model: RoleModel) -> list[tuple[str, str]
     return [t for t in joined if t[1]]
 
 
+def render_chat(turns: list[tuple[str, str]]) -> str:
+    """The canonical form of (role, text) turns. A text's own ``<|`` gets a backslash inside, so
+    that no text can end its turn or open another."""
+    return "".join(f"<|{role}|>\n{MARK_LIKE.sub(r'<\1\\|', text)}\n<|end|>\n" for role, text in turns)
+
+
+def read_chat(chat: str) -> list[tuple[str, str]]:
+    """The turns that ``render_chat`` wrote as ``chat``."""
+    found = re.findall(r"<\|(\w+)\|>\n(.*?)\n<\|end\|>\n", chat, re.S)
+    return [(role, re.sub(r"<(\\*)\\\|", r"<\1|", text)) for role, text in found]
+
+
 def parse_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str, text_col: str) -> DataFrame:
     """(id, turns, chat) of every row: the turns found and their canonical rendering, in which
-    each turn stands between ``<|role|>`` and ``<|end|>``. Null and blank texts have no turns."""
+    each turn stands between ``<|role|>`` and ``<|end|>`` (see ``render_chat``). Null and blank texts have no turns."""
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in text_chunks(batches, "text"):
             turns = [parse_transcript(t, shared.value) for t in batch.column("text").to_pylist()]
-            chats = ["".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in found) for found in turns]
+            chats = [render_chat(found) for found in turns]
             rows = [[{"role": role, "text": text} for role, text in found] for found in turns]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, kind), pa.array(chats, pa.string())], ["id", "turns", "chat"])
 
