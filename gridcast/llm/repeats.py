@@ -1,31 +1,32 @@
 """Substring dedup: cut passages that an earlier document has already.
 
 A passage counts as repeated from 50 words on. Every run of 50 words has an anchor: the phrase
-of 8 words in it whose hash is lowest, so equal runs have equal anchors. Anchors that occur in
-two documents or more are confirmed as recurring and compiled into Aho-Corasick automata of
-bounded size. All documents stream through them, which locates every run that may recur. The
-hashes of these runs alone are then compared between documents.
+of 16 words in it whose hash is lowest, so equal runs have equal anchors. Anchors that occur in
+two documents or more go to the documents that have them. Each chunk of documents streams through
+an Aho-Corasick automaton of its own anchors, which locates every run that may recur, so the work
+for a document does not depend on how much the rest of the corpus repeats. The hashes of these runs
+alone are then compared between documents.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm import text as T
+from gridcast.operators.broadcast import MAX_BROADCAST_ROWS
 from gridcast.session import cut_lineage, prepare
 from gridcast.sources.tables import table_path
 
-RUN, PHRASE = 50, 8
-#: Phrases of one automaton, which takes about 700 bytes for each.
-SHARD_PHRASES = 400_000
+#: Words of a run and of its anchor.
+RUN, PHRASE = 50, 16
+#: Phrases of one automaton, which takes about 700 bytes for each. Only a very long text has more.
+SHARD_PHRASES = 200_000
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,12 +41,12 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """For a chunk of texts: first word of each text, hashes of all words, two letters for each
+    """For a chunk of texts: first word of each text, hashes of all words, a letter for each
     word, and every run with its text and the place of its anchor."""
     data, offsets = T.text_bytes(column)
     starts, ends, first = T.word_spans(data, offsets, T.SPACED)
     codes = T.word_hashes(data, starts, ends)
-    letters = np.stack([codes >> np.uint64(59), codes >> np.uint64(54) & np.uint64(31)], axis=1).astype(np.uint8) + 64
+    letters = (codes >> np.uint64(59)).astype(np.uint8) + 64
     run, text = T.windows(first, RUN)
     if len(run):
         place = np.arange(len(codes) - PHRASE + 1)
@@ -56,49 +57,42 @@ def _runs(column: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def recurring_phrases(docs: DataFrame) -> DataFrame:
-    """(phrase): anchors of runs that occur in documents of different ``id``."""
+    """(id, phrases): anchors of the runs of each document that occur in one of another ``id`` too."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.text_chunks(batches, "text"):
             _, _, letters, _, text, anchor = _runs(batch.column("text"))
             anchor, once = np.unique(anchor, return_index=True)
             flat = letters[anchor[:, None] + np.arange(PHRASE)].tobytes()
-            bounds = np.arange(len(anchor) + 1, dtype=np.int32) * 2 * PHRASE
+            bounds = np.arange(len(anchor) + 1, dtype=np.int32) * PHRASE
             phrase = pa.StringArray.from_buffers(len(anchor), pa.py_buffer(bounds), pa.py_buffer(flat))
             yield pa.RecordBatch.from_arrays([phrase, batch.column("id").take(pa.array(text[once]))], ["phrase", "id"])
 
-    spread = docs.mapInArrow(scan, "phrase string, id long").groupBy("phrase").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    return spread.where("lo < hi").select("phrase")
+    same = Window.partitionBy("phrase")
+    spread = docs.mapInArrow(scan, "phrase string, id long").withColumns({"lo": F.min("id").over(same), "hi": F.max("id").over(same)})
+    return spread.where("lo < hi").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
 
 
-_compiled: dict[str, ahocorasick.Automaton] = {}
-
-
-def _automaton(key: str, phrases: list[str]) -> ahocorasick.Automaton:
-    """The automaton of ``phrases``, compiled once in each Python worker, which keeps the last."""
-    if key not in _compiled:
-        _compiled.clear()
+def _automata(phrases: list[str]) -> Iterator[ahocorasick.Automaton]:
+    for k in range(0, len(phrases), SHARD_PHRASES):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for phrase in phrases:
+        for phrase in phrases[k:k + SHARD_PHRASES]:
             automaton.add_word(phrase)
         automaton.make_automaton()
-        _compiled[key] = automaton
-    return _compiled[key]
-
+        yield automaton
 
-def locate_runs(docs: DataFrame, phrases: list[str]) -> DataFrame:
-    """(id, places, hashes): runs of each document whose anchor is one of ``phrases``."""
-    shared, key = docs.sparkSession.sparkContext.broadcast(phrases), uuid.uuid4().hex
 
+def locate_runs(docs: DataFrame) -> DataFrame:
+    """(id, places, hashes): runs of each document whose anchor is one of the ``phrases`` that come
+    with it or with a document beside it."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.text_chunks(batches, "text"):
-            automaton = _automaton(key, shared.value)
             first, codes, letters, run, text, anchor = _runs(batch.column("text"))
             located = np.zeros(len(codes) + 1, bool)
-            for lo, hi in zip(first.tolist(), first[1:].tolist()):
-                if hi - lo >= RUN:
-                    # A word has two letters, so a phrase ends at an odd place.
-                    ends = [end for end, _ in automaton.iter(letters[lo:hi].tobytes().decode("ascii")) if end % 2]
-                    located[lo + (np.array(ends, np.int64) + 1) // 2 - PHRASE] = bool(ends)
+            # A phrase across the border of two texts is no run's anchor.
+            stream = letters.tobytes().decode("ascii")
+            for automaton in _automata(batch.column("phrases").flatten().unique().to_pylist()):
+                ends = np.fromiter((end for end, _ in automaton.iter(stream)), np.int64)
+                located[ends + 1 - PHRASE] = True
             found = located[anchor]
             run, text = run[found], text[found]
             hashes = T.span_hashes(codes, run, run + RUN).astype(np.int64)
@@ -110,6 +104,15 @@ def locate_runs(docs: DataFrame, phrases: list[str]) -> DataFrame:
     return docs.mapInArrow(scan, "id long, places array<int>, hashes array<long>")
 
 
+def split_by_id(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id is among those of ``keys``, and the others, so that a join with ``keys``
+    moves no more texts than it has to. With too many ids to broadcast, all count as the first."""
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return docs, docs.limit(0)
+    ids = F.broadcast(keys.select("id"))
+    return docs.join(ids, "id", "left_semi"), docs.join(ids, "id", "left_anti")
+
+
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_words, n_removed, text): each text without the words of runs that occur in a
     document of smaller id too; the words kept are joined by single spaces.
@@ -120,18 +123,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     named = slim.where("id is not null")
     phrases = cut_lineage(recurring_phrases(named))
-    shards = max(1, -(-phrases.count() // SHARD_PHRASES))
-    parts = []
-    for k in range(shards):
-        shard = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == k)
-        # An automaton without phrases cannot search.
-        if listed := [r.phrase for r in shard.collect()]:
-            parts.append(locate_runs(named, listed))
-    runs = cut_lineage(reduce(DataFrame.union, parts or [locate_runs(named.limit(0), [])]))
+    runs = cut_lineage(locate_runs(split_by_id(named, phrases)[0].join(phrases.hint("shuffle_hash"), "id")))
     first = runs.select("id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("id").alias("lo"))
     each = runs.select("id", F.explode(F.arrays_zip("places", "hashes")).alias("run")).select("id", "run.places", F.col("run.hashes").alias("hash"))
     repeated = each.join(first, "hash").where("id > lo")
-    places = repeated.groupBy("id").agg(F.collect_set("places").alias("places"))
+    places = cut_lineage(repeated.groupBy("id").agg(F.collect_set("places").alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.text_chunks(batches, "text"):
@@ -150,7 +146,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "text"])
 
-    return slim.join(places.hint("shuffle_hash"), "id", "left").mapInArrow(cut, "id long, n_words long, n_removed long, text string")
+    touched, whole = split_by_id(slim, places)
+    marked = touched.join(places.hint("shuffle_hash"), "id", "left").unionByName(whole, allowMissingColumns=True)
+    return marked.mapInArrow(cut, "id long, n_words long, n_removed long, text string")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

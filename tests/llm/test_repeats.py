@@ -50,3 +50,13 @@ def test_documents_without_common_phrases(spark, monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_PHRASES", 1)
     shared = text("c", 150)
     assert result([*apart, (3, shared), (4, f"{shared} end")]) == {d: (60, 0, t) for d, t in apart} | {3: (150, 0, shared), 4: (151, 150, "end")}
+
+
+def test_documents_are_searched_once_however_many_passages_recur(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_PHRASES", 1)
+    passes, locate = [], repeats.locate_runs
+    monkeypatch.setattr(repeats, "locate_runs", lambda *args: passes.append(1) or locate(*args))
+    docs = [(2 * k + twice, " ".join(f"{k}.{i}" for i in range(120))) for k in range(12) for twice in (0, 1)]
+    found = {r.id: r.n_removed for r in repeats.cut_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {d: 120 * (d % 2) for d, _ in docs}
+    assert len(passes) == 1
