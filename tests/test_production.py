@@ -54,3 +54,12 @@ def test_totals_by_minute_and_half_hour(spark):
     second = (sum(range(40, 70)) + 30) / 30
     want = {dt.datetime(2024, 3, 1, 0, 0): first, dt.datetime(2024, 3, 1, 0, 30): second, dt.datetime(2024, 3, 1, 1, 0): 0.0}
     assert halves.keys() == want.keys() and all(abs(halves[t] - want[t]) < 1e-9 for t in want)
+
+
+def test_minutes_are_neither_shuffled_nor_gathered(spark):
+    rows = [_segment(1, "A", "00:00", "00:30", 0.0, 29.0), _segment(2, "A", "00:10", "00:20", 5.0, 5.0)]
+    levels = unit_minute_levels(spark.createDataFrame(rows, SEGMENT))
+    steps = levels._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")
+    # From the top down: once pieces are expanded to minutes, nothing groups, sorts or deals them.
+    assert not any(step in steps[0] for step in ("Aggregate", "Window", "Sort", "Repartition"))
+    assert levels.count() == 30
