@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from gridcast.operators.segments import kept_segments
 from gridcast.plans.production import production_half_hourly, production_minute_totals, unit_minute_levels
 
 SEGMENT = ("record_id long, nationalGridBmUnit string, settlementDate string, settlementPeriod int, "
@@ -63,3 +64,9 @@ def test_minutes_are_neither_shuffled_nor_gathered(spark):
     # From the top down: once pieces are expanded to minutes, nothing groups, sorts or deals them.
     assert not any(step in steps[0] for step in ("Aggregate", "Window", "Sort", "Repartition"))
     assert levels.count() == 30
+
+
+def test_each_time_is_parsed_once(spark):
+    rows = spark.createDataFrame([_segment(1, "A", "00:00", "00:30", 0.0, 29.0)], SEGMENT)
+    plan = kept_segments(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
