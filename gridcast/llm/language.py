@@ -24,8 +24,6 @@ from gridcast.sources.tables import table_path
 
 #: Bytes of a sequence; hash functions of the filters; bits that a sequence gets on average.
 GRAM, HASHES, BITS = 5, 3, 12
-#: Labelled documents of each language that are learnt from, about.
-TRAIN_DOCS = 4000
 #: A sequence belongs to a language if it occurs in this share of its documents.
 LEAST_SHARE = 0.01
 UNKNOWN = "und"
@@ -63,19 +61,10 @@ def _bit(words: np.ndarray, language: int) -> np.ndarray:
     return words[language // 64] >> np.uint64(language % 64) & np.uint64(1)
 
 
-def _drawn(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """About TRAIN_DOCS of the (id, text, lang) ``rows`` of each language, drawn by a hash of their
-    id, and how many rows each language has. Rows without language are left out."""
-    rows = rows.where("lang is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    share = F.element_at(F.create_map(*[F.lit(x) for lang in sorted(sizes) for x in (lang, TRAIN_DOCS / sizes[lang])]), F.col("lang")) if sizes else F.lit(0.0)
-    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)), sizes
-
-
 def train_filters(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> LanguageFilters:
-    """Filters of the languages in ``docs``, from about TRAIN_DOCS documents each,
-    drawn by a hash of their id. Rows without language are left out."""
-    drawn, sizes = _drawn(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
+    """Filters of the languages in ``docs``, from all documents that have an id and a language."""
+    labelled = docs.where(F.col(id_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +78,8 @@ def train_filters(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
                 gram, n = np.unique(hashes[once][lang == k], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), k, np.int32)), pa.array(gram.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
-    counts = drawn.mapInArrow(scan, "lang int, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    least = F.array(*[F.lit(LEAST_SHARE * min(sizes[x], TRAIN_DOCS)) for x in languages] or [F.lit(0.0)])
+    counts = labelled.mapInArrow(scan, "lang int, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    least = F.array(*[F.lit(LEAST_SHARE * sizes[x]) for x in languages] or [F.lit(0.0)])
     # The share bounds how many sequences are kept, by the length of texts and not their number.
     kept = counts.where(F.col("n") >= F.get(least, F.col("lang"))).select("lang", "gram").toArrow()
     lang, gram = kept["lang"].to_numpy(), kept["gram"].to_numpy().view(np.uint64)
@@ -150,7 +139,7 @@ def documents_in_language(docs: DataFrame) -> DataFrame:
     filters = document_filters(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    held_out, _ = _drawn(docs.where(_held_out("doc_id")).select(F.col("doc_id").cast("string").alias("id"), "text", "lang"))
+    held_out = docs.where(_held_out("doc_id") & F.col("lang").isNotNull()).select("text", "lang")
     scored = predict_language(held_out, filters).where(f"_lang <> '{UNKNOWN}'")
     usual = scored.groupBy("lang").agg(F.percentile_approx("_score", 0.5).alias("score")).collect()
     least = F.coalesce(*[F.when(F.col("_lang") == r.lang, F.lit(LEAST_FIT * r.score)) for r in usual], F.lit(0.0))

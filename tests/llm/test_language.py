@@ -63,3 +63,11 @@ def test_no_labels_and_no_rows(spark):
     filters = train_filters(docs, "doc_id", "text", "lang")
     assert predict_language(docs, filters).first()._lang == "und"
     assert predict_language(docs.limit(0), filters).count() == 0
+
+
+def test_filters_learn_from_every_document(spark):
+    """20 made-up words stand in just the least share of 8,000 documents each."""
+    word = "concat('word', substr('abcdefghijklmnopqrst', id % 20 + 1, 1))"
+    docs = spark.range(8000).selectExpr("id as doc_id", f"if(id < {int(20 * 8000 * LEAST_SHARE)}, {word}, 'other') as text", "'aa' as lang")
+    found = predict_language(spark.range(20).selectExpr(f"{word} as text"), train_filters(docs, "doc_id", "text", "lang")).collect()
+    assert [r._score for r in found] == [1.0] * 20
