@@ -3,6 +3,7 @@
 import datetime as dt
 import statistics
 
+import numpy as np
 import pytest
 
 from gridcast.operators.ordered import BLOCK_ROWS
@@ -30,4 +31,12 @@ def test_features_at_a_block_border(spark):
 
 
 def test_window_longer_than_the_rows():
-    assert all(v != v for stat in rolling_statistics([1.0, 2.0], 3) for v in stat)
+    assert all(v != v for stat in rolling_statistics(np.array([1.0, 2.0]), 3) for v in stat)
+
+
+def test_mean_adds_values_in_their_order():
+    values = [0.1, 0.7, -0.3, 1e6, 0.2, -1e6, 0.4, -0.8, 0.3, 0.6]
+    total = 0.0
+    for v in values:
+        total += v
+    assert rolling_statistics(np.array(values), 10)[0][-1] == total / 10
