@@ -3,7 +3,7 @@
 import datetime as dt
 
 from gridcast.operators.segments import kept_segments
-from gridcast.plans.production import production_half_hourly, production_minute_totals, unit_minute_levels
+from gridcast.plans.production import production_half_hourly, production_minute_totals, unit_minute_levels, unit_schedule_revisions
 
 SEGMENT = ("record_id long, nationalGridBmUnit string, settlementDate string, settlementPeriod int, "
            "timeFrom string, timeTo string, levelFrom double, levelTo double")
@@ -70,3 +70,11 @@ def test_each_time_is_parsed_once(spark):
     rows = spark.createDataFrame([_segment(1, "A", "00:00", "00:30", 0.0, 29.0)], SEGMENT)
     plan = kept_segments(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 2
+
+
+def test_revisions_go_through_the_schedules_once(spark):
+    rows = [_segment(1, "A", "00:00", "00:10", 5.0, 5.0), _segment(2, "A", "00:04", "00:06", 8.0, 8.0), _segment(3, "G", "00:00", "00:10", 1.0, 1.0)]
+    reference = spark.createDataFrame([("A", "T"), ("G", "G")], "nationalGridBmUnit string, bmUnitType string")
+    found = unit_schedule_revisions(spark.createDataFrame(rows, SEGMENT), reference)
+    assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r)[:5] for r in found.collect()} == {("A", True, 10, 2, 2), ("G", False, 10, 0, 0)}
