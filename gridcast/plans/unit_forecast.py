@@ -7,6 +7,8 @@ the forecast. Only the last days of the schedules are expanded, whatever the len
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ..operators.segments import HALF_HOUR_S, MINUTE_S, grid_bounds, half_hour_s
 from ..session import cut_lineage, prepare
 from ..sources.tables import read_table
 from .ingest import load_unit_reference
-from .production import production_segments
+from .production import of_production_units, production_segments
 
 DAY = 48
 #: Days whose mean a forecast may be, and days before it on which the choice is made.
@@ -27,15 +29,18 @@ def unit_forecast(raw_segments: DataFrame, reference: DataFrame) -> DataFrame:
 
     ``y_naive`` is the level 24 hours earlier. Units are those that had a schedule before the forecast.
     """
-    lo, hi = grid_bounds(kept_segments(raw_segments))
+    # One row per unit: the first and last minute that it covers.
+    spans = cut_lineage(kept_segments(raw_segments).groupBy("nationalGridBmUnit").agg(F.min("s").alias("s"), F.max("e").alias("e")))
+    lo, hi = grid_bounds(spans)
     if lo is None:
         return raw_segments.sparkSession.createDataFrame([], "nationalGridBmUnit string, valueDateTimeOffset timestamp, y_true double, y_naive double, y_pred double")
     first, last = (t - t % HALF_HOUR_S for t in (lo, hi))
     start = last - (DAY - 1) * HALF_HOUR_S
     begin = max(first, start - (JUDGED_DAYS + max(MEAN_DAYS)) * DAY * HALF_HOUR_S)
-    segments = cut_lineage(production_segments(raw_segments, reference))
-    units = segments.where(F.col("s") < start).select("nationalGridBmUnit").distinct()
-    levels = half_hour_sums(segments.where(F.col("e") >= begin), ("nationalGridBmUnit", "bin"))
+    units = of_production_units(spans.where(F.col("s") < start), reference).select("nationalGridBmUnit")
+    # The text of a time starts with its date, so older records leave before their times are parsed.
+    recent = raw_segments.where(F.col("timeTo") >= dt.datetime.fromtimestamp(begin, dt.timezone.utc).date().isoformat())
+    levels = half_hour_sums(production_segments(recent, reference).where(F.col("e") >= begin), ("nationalGridBmUnit", "bin"))
     # A bounded number of half-hours for each unit.
     grid = units.withColumn("bin", F.explode(F.sequence(F.lit(begin), F.lit(last), F.lit(HALF_HOUR_S))))
     rows = grid.join(levels, ["nationalGridBmUnit", "bin"], "left").withColumn("y", F.coalesce("total", F.lit(0.0)) / (HALF_HOUR_S // MINUTE_S))

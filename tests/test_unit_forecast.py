@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from gridcast.plans import unit_forecast as module
 from gridcast.plans.ingest import load_production_unit_flags, load_unit_reference
 from gridcast.plans.production import load_production_half_hourly, load_unit_minute_levels
 from gridcast.plans.unit_forecast import load_unit_production_forecast, unit_forecast
@@ -32,3 +33,17 @@ def test_forecast_of_the_last_day(spark, sf001):
     again = unit_forecast(other, load_unit_reference(spark, sf001)).toPandas()
     merged = got.merge(again, on=["nationalGridBmUnit", "valueDateTimeOffset"])
     assert len(merged) == len(got) and (merged["y_pred_x"] - merged["y_pred_y"]).abs().max() < 1e-6 and (merged["y_true_x"] != merged["y_true_y"]).any()
+
+
+def test_only_a_row_for_each_unit_is_stored(spark, monkeypatch):
+    # Schedules made up for the test: twenty days, an hour at noon each; G is no production unit, N is new on the last day.
+    schema = "record_id long, nationalGridBmUnit string, settlementDate string, settlementPeriod int, timeFrom string, timeTo string, levelFrom double, levelTo double"
+    hour = lambda k, unit, day: (k, unit, f"2024-03-{day:02d}", 25, f"2024-03-{day:02d}T12:00:00Z", f"2024-03-{day:02d}T13:00:00Z", 10.0 + day, 10.0 + day)
+    rows = [hour(100 * k + day, unit, day) for k, unit in enumerate("AG") for day in range(1, 21)] + [hour(999, "N", 20)]
+    reference = spark.createDataFrame([("A", "T"), ("G", "G")], "nationalGridBmUnit string, bmUnitType string")
+    stored = []
+    keep = module.cut_lineage
+    monkeypatch.setattr(module, "cut_lineage", lambda df: stored.append(df.count()) or keep(df))
+    got = {r.valueDateTimeOffset.strftime("%d %H:%M"): r for r in unit_forecast(spark.createDataFrame(rows, schema), reference).collect()}
+    assert sum(stored) <= 3 and len(got) == 48 and {r.nationalGridBmUnit for r in got.values()} == {"A"}
+    assert (got["20 12:30"].y_true, got["20 12:30"].y_naive, got["20 12:30"].y_pred) == (30.0, 29.0, 29.0)
