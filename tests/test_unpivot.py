@@ -1,9 +1,10 @@
 """Keyed statistics of many columns on small tables with values set by hand."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridcast.modeling.prep import assemble, fit_preprocessing, scaler_table
-from gridcast.operators.unpivot import VALUE, column_statistics
+from gridcast.operators.unpivot import VALUE, column_moments, column_statistics
 
 
 def test_statistics_by_column_with_gaps_and_odd_names(spark):
@@ -34,3 +35,17 @@ def test_a_spread_of_round_off_is_none(spark):
     df = spark.createDataFrame([(13.999999999999996, 1e-9), (14.000000000000005, 3e-9)], "std double, small double")
     prep = fit_preprocessing(df, ["std", "small"])
     assert prep.constant == {"std"} and prep.scales["std"] == 1.0 and abs(prep.scales["small"] - 1e-9) < 1e-20
+
+
+def test_moments_by_task_add_up_to_those_of_all_rows(spark):
+    rows = [(0.1, float(k * k), None if k % 3 else 1e9 + k, k % 2 == 0) for k in range(100)]
+    df = spark.createDataFrame(rows, "same double, a double, gaps double, flag boolean").repartition(7)
+    found = {r.column_name: r for r in column_moments(df.selectExpr("*", "a as twin", "cast(null as int) as none"), [*df.columns, "twin", "none"]).collect()}
+    assert found["same"].squares == 0.0 and found["same"].mean == found["same"].lowest == found["same"].highest == 0.1
+    assert (found["none"].rows, found["none"].n, found["none"].mean, found["none"].lowest) == (100, 0, None, None)
+    assert found["a"][2:] == found["twin"][2:]
+    for i, name in enumerate(df.columns):
+        values = np.array([float(r[i]) for r in rows if r[i] is not None])
+        r = found[name]
+        assert (r.n, r.lowest, r.highest) == (len(values), values.min(), values.max())
+        assert np.allclose((r.mean, r.squares), (values.mean(), values.var() * len(values)), rtol=1e-12)
