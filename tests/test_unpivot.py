@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from gridcast.modeling import prep
 from gridcast.modeling.prep import assemble, fit_preprocessing, scaler_table
 from gridcast.operators.unpivot import VALUE, column_moments, column_statistics
 
@@ -49,3 +50,17 @@ def test_moments_by_task_add_up_to_those_of_all_rows(spark):
         r = found[name]
         assert (r.n, r.lowest, r.highest) == (len(values), values.min(), values.max())
         assert np.allclose((r.mean, r.squares), (values.mean(), values.var() * len(values)), rtol=1e-12)
+
+
+def test_long_tables_are_not_spread_to_a_row_per_value(spark, monkeypatch):
+    df = spark.range(300).selectExpr("cast(id % 7 as double) as week", "cast(id * id as double) as square", "if(id < 200, 5, id) as mostly")
+    want = {"week": 3.0, "square": (149 ** 2 + 150 ** 2) / 2, "mostly": 5.0}
+    rows = []
+    spread = prep.column_values
+    monkeypatch.setattr(prep, "GROUPED_ROWS", 100)
+    monkeypatch.setattr(prep, "column_values", lambda df, cols: rows.append(cols) or spread(df, cols))
+    assert dict(map(tuple, prep.median_table(df, df.columns).collect())) == want and not rows
+    # Bounds that miss a median cost time, not its value.
+    near = prep.central_values
+    monkeypatch.setattr(prep, "central_values", lambda df, cols, bounds: near(df, cols, [(0.0, 1.0), (0.0, 9.0), (5.0, 5.0)]))
+    assert dict(map(tuple, prep.median_table(df, df.columns).collect())) == want and rows == [["week", "square"]]
